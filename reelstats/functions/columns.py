@@ -125,7 +125,7 @@ def epoch_to_date_text(seconds: str | Column) -> Column:
 
 def parse_join_date(c: str | Column) -> Column:
     """Year-month-day with unpadded parts; empty gives null, invalid gives null."""
-    return F.try_to_date(empty_to_null(c), F.lit("yyyy-M-d"))
+    return F.try_to_date(empty_to_null(c), "yyyy-M-d")
 
 
 def seeded_hash(seed: int, purpose: str, *keys: str | Column) -> Column:
