@@ -26,7 +26,11 @@ COUNTRIES = ["TR", "VN", "PL", "CA", "US", "DE", "SE", "GB", "RU", "UA", "KZ", "
 # Inclusive age range of a derived user profile.
 MIN_AGE, MAX_AGE = 18, 60
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a zone-free timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c: str | Column) -> Column:
@@ -111,12 +115,12 @@ def default_name(name: str | Column, user_id_text: str | Column) -> Column:
 
 def epoch_to_timestamp(seconds: str | Column) -> Column:
     """UTC epoch seconds to a zone-free timestamp."""
-    return F.timestamp_add("SECOND", col(seconds), EPOCH)
+    return F.timestamp_add("SECOND", col(seconds), epoch())
 
 
 def timestamp_to_epoch(ts: str | Column) -> Column:
     """A zone-free timestamp to whole UTC epoch seconds."""
-    return F.timestamp_diff("SECOND", EPOCH, col(ts))
+    return F.timestamp_diff("SECOND", epoch(), col(ts))
 
 
 def epoch_to_date_text(seconds: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators import aggregates as agg
@@ -22,10 +22,20 @@ from reelstats.sources.tables import Tables
 # Reference time of the sample data: the end of its main span.
 REFERENCE_TIME = dt.datetime(2024, 6, 29)
 
-BY_RATING = [F.col("avg_rating").desc_nulls_last(), F.col("n").desc(), F.col("movie_id").asc()]
-BY_VOTES = [F.col("n").desc(), F.col("avg_rating").desc_nulls_last(), F.col("movie_id").asc()]
-HISTORY_ORDER = [F.col("ts").desc_nulls_last(), F.col("movie_id").asc_nulls_first(),
-                 F.col("rating").asc_nulls_first()]
+
+def by_rating() -> list[Column]:
+    """Mean rating descending (null last), then votes descending, then id."""
+    return [F.col("avg_rating").desc_nulls_last(), F.col("n").desc(), F.col("movie_id").asc()]
+
+
+def by_votes() -> list[Column]:
+    """Votes descending, then mean rating descending (null last), then id."""
+    return [F.col("n").desc(), F.col("avg_rating").desc_nulls_last(), F.col("movie_id").asc()]
+
+
+def history_order() -> list[Column]:
+    """Newest first (null last), then movie id, then rating."""
+    return [F.col("ts").desc_nulls_last(), F.col("movie_id").asc_nulls_first(), F.col("rating").asc_nulls_first()]
 
 
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
@@ -45,7 +55,7 @@ def top_movies(ratings: DataFrame, movies: DataFrame, min_votes: int = 1000, top
     catalog is dropped, so fewer than ``top_n`` rows may return.
     """
     top = top_movie_ids(ratings, min_votes, top_n)
-    return rel.attach_titles(top, movies).orderBy(*BY_RATING).select("movie_id", "title", "avg_rating", "n")
+    return rel.attach_titles(top, movies).orderBy(*by_rating()).select("movie_id", "title", "avg_rating", "n")
 
 
 def trending(ratings: DataFrame, movies: DataFrame, period_days: int = 30, min_votes: int = 50,
@@ -54,12 +64,12 @@ def trending(ratings: DataFrame, movies: DataFrame, period_days: int = 30, min_v
     recent = rel.recent_ratings(ratings, period_days, as_of)
     stats = rel.min_votes_filter(agg.rating_stats(recent), min_votes)
     top = rel.top_by_votes(stats, top_n)
-    return rel.attach_titles(top, movies).orderBy(*BY_VOTES).select("movie_id", "title", "avg_rating", "n")
+    return rel.attach_titles(top, movies).orderBy(*by_votes()).select("movie_id", "title", "avg_rating", "n")
 
 
 def most_rated_movies(ratings: DataFrame, top_n: int = 20) -> DataFrame:
     stats = agg.rating_stats(ratings)
-    return rel.ranked(stats, BY_VOTES, top_n).select("rank", "movie_id", "avg_rating", "n")
+    return rel.ranked(stats, by_votes(), top_n).select("rank", "movie_id", "avg_rating", "n")
 
 
 def most_active_user(ratings: DataFrame) -> DataFrame:
@@ -86,10 +96,10 @@ def user_history(ratings: DataFrame, movies: DataFrame, limit: int = 200, limit_
     """
     mine = top_user_ratings(ratings).select("movie_id", "rating", "ts")
     if limit_first:
-        rows = rel.attach_titles(mine.orderBy(*HISTORY_ORDER).limit(limit), movies)
+        rows = rel.attach_titles(mine.orderBy(*history_order()).limit(limit), movies)
     else:
-        rows = rel.attach_titles(mine, movies).orderBy(*HISTORY_ORDER).limit(limit)
-    return rows.orderBy(*HISTORY_ORDER).select("movie_id", "rating", "ts", "title")
+        rows = rel.attach_titles(mine, movies).orderBy(*history_order()).limit(limit)
+    return rows.orderBy(*history_order()).select("movie_id", "rating", "ts", "title")
 
 
 def movie_stats(ratings: DataFrame, movies: DataFrame, min_votes: int = 100) -> DataFrame:
