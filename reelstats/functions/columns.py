@@ -168,3 +168,15 @@ def age_band(age: str | Column) -> Column:
 
 def utc_day(ts: str | Column) -> Column:
     return F.to_date(col(ts))
+
+
+def round_binary(c: str | Column, digits: int) -> Column:
+    """Round a double by its binary value, half away from zero.
+
+    Spark's ``round`` rounds the shortest decimal text of the double, so
+    18.365 (stored as 18.36499...) becomes 18.37; this rounds the scaled
+    binary value as most engines do, giving 18.36.
+    """
+    scale = float(10 ** digits)
+    x = col(c)
+    return F.signum(x) * F.floor(F.abs(x) * scale + F.lit(0.5)) / F.lit(scale)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions.columns import round_binary
 from reelstats.operators.relational import rating_genres
 
 
@@ -83,5 +84,5 @@ def latency_summary(df: DataFrame, keys: list[str], seconds: str = "elapsed_s")
     target = F.floor(F.lit(0.95) * (F.col("__k") - 1))
     return (ranked.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("trials"),
-                 F.round(F.avg(seconds) * 1000, 2).alias("mean_ms"),
-                 F.round(F.max(F.when(F.col("__pos") == target, F.col(seconds))) * 1000, 2).alias("p95_ms")))
+                 round_binary(F.avg(seconds) * 1000, 2).alias("mean_ms"),
+                 round_binary(F.max(F.when(F.col("__pos") == target, F.col(seconds))) * 1000, 2).alias("p95_ms")))
