@@ -145,35 +145,39 @@ def user_sessions(ratings: DataFrame, gap_minutes: int = 30, chunk_hours: int =
 
     A single user may hold a large share of all rows, so the user's timeline
     is never windowed as one group. Rows are first sessionised within
-    (user, hour) chunks; the resulting sub-sessions, far fewer than rows, are
-    stitched per user where the gap between one's end and the next one's
-    start is below the threshold. Distinct movies are counted by joining the
-    rows back to their session, a distributed distinct count.
+    (user, hour) chunks and reduced, in the same pass, to one row per
+    (sub-session, movie). The sub-sessions, far fewer than rows, are stitched
+    per user where the gap between one's end and the next one's start is
+    below the threshold; the per-movie rows are then mapped to their session
+    and reduced per (session, movie) and per session, so distinct movies are
+    a distributed two-step count as well.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    rows = ratings.filter(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts")
     chunk = F.floor(C.timestamp_to_epoch("ts") / (chunk_hours * 3600))
-    rows = rows.withColumn("__chunk", chunk)
+    rows = (ratings.filter(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts")
+            .withColumn("__chunk", chunk))
     w_rows = Window.partitionBy("user_id", "__chunk").orderBy("ts")
     starts = F.coalesce(F.timestamp_diff("MICROSECOND", F.lag("ts").over(w_rows), F.col("ts")) >= gap_us,
                         F.lit(True))
     rows = rows.withColumn("__sub", F.sum(starts.cast("int")).over(
         w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    subs = rows.groupBy("user_id", "__chunk", "__sub").agg(F.min("ts").alias("start"), F.max("ts").alias("end"),
-                                                           F.count(F.lit(1)).alias("n"))
+    sub = ["user_id", "__chunk", "__sub"]
+    per_movie = (rows.groupBy(*sub, "movie_id")
+                 .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n")))
+    subs = per_movie.groupBy(*sub).agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                       F.sum("n").alias("n"))
     w_subs = Window.partitionBy("user_id").orderBy("start")
     new = F.coalesce(F.timestamp_diff("MICROSECOND", F.lag("end").over(w_subs), F.col("start")) >= gap_us,
                      F.lit(True))
     subs = subs.withColumn("__session", F.sum(new.cast("int")).over(
         w_subs.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     subs = subs.withColumn("session_start", F.min("start").over(Window.partitionBy("user_id", "__session")))
-    sessions = subs.groupBy("user_id", "session_start").agg(F.max("end").alias("session_end"),
-                                                            F.sum("n").alias("n"))
-    movies = (rows.join(subs.select("user_id", "__chunk", "__sub", "session_start"),
-                        ["user_id", "__chunk", "__sub"])
-              .groupBy("user_id", "session_start").agg(F.countDistinct("movie_id").alias("movies")))
-    return sessions.join(movies, ["user_id", "session_start"]).select(
-        "user_id", "session_start", "session_end", "n", "movies")
+    mapped = per_movie.join(subs.select(*sub, "session_start"), sub)
+    per_session_movie = (mapped.groupBy("user_id", "session_start", "movie_id")
+                         .agg(F.max("end").alias("end"), F.sum("n").alias("n")))
+    return (per_session_movie.groupBy("user_id", "session_start")
+            .agg(F.max("end").alias("session_end"), F.sum("n").alias("n"), F.count("movie_id").alias("movies"))
+            .select("user_id", "session_start", "session_end", "n", "movies"))
 
 
 def inactive_users(users: DataFrame, ratings: DataFrame, period_days: int = 90,
