@@ -34,10 +34,21 @@ def _merged_avg() -> F.Column:
 # ---------------------------------------------------------------- genres
 
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    rows = rel.rating_genres(ratings, movies, extra=["rating"])
-    return rows.groupBy("genre").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"),
-                                     F.countDistinct("movie_id").alias("movies"),
-                                     F.countDistinct("user_id").alias("users"))
+    """Votes, mean, distinct movies and distinct raters per genre.
+
+    Votes and means come from per-movie partial sums joined to the genre
+    lists, so the ratings are never multiplied by their genres; distinct
+    raters come from distinct (user, movie) pairs spread over distinct genres.
+    """
+    known = ratings.filter(F.col("movie_id").isNotNull())
+    per_movie = _partial_stats(known, ["movie_id"])
+    listed = movies.select("movie_id", F.explode("genres").alias("genre"))
+    stats = (per_movie.join(listed, "movie_id").groupBy("genre")
+             .agg(F.sum("n").alias("n"), _merged_avg(), F.countDistinct("movie_id").alias("movies")))
+    distinct_genres = movies.select("movie_id", F.explode(F.array_distinct("genres")).alias("genre"))
+    raters = (known.select("user_id", "movie_id").distinct().join(distinct_genres, "movie_id")
+              .select("genre", "user_id").distinct().groupBy("genre").agg(F.count(F.lit(1)).alias("users")))
+    return stats.join(raters, "genre").select("genre", "n", "avg_rating", "movies", "users")
 
 
 def _genre_movies(stats: DataFrame, movies: DataFrame) -> DataFrame:
