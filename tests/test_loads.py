@@ -52,3 +52,35 @@ def test_cluster_ratings_keeps_every_row_and_refuses_its_source(spark, tmp_path,
     assert sorted(out.collect(), key=str) == sorted(src.collect(), key=str)
     with pytest.raises(ValueError):
         loads.cluster_ratings(src, "movie_id", table_path(small, "rating_docs"), source=table_path(small, "rating_docs"))
+
+
+def test_clustered_files_hold_keys_together_newest_first(spark, tmp_path, small):
+    import glob
+
+    import pandas as pd
+    from reelstats.sources.tables import Tables
+    out = str(tmp_path / "by_movie")
+    loads.cluster_ratings(Tables(spark, small).rating_docs, "movie_id", out)
+    seen_keys = {}
+    for i, path in enumerate(sorted(glob.glob(f"{out}/*.parquet"))):
+        part = pd.read_parquet(path)
+        keys = part.movie_id.fillna(float("inf")).tolist()
+        assert keys == sorted(keys)
+        for key, grp in part.groupby(part.movie_id.fillna(float("inf"))):
+            ts = grp.ts.dropna().tolist()
+            assert ts == sorted(ts, reverse=True)
+            seen_keys.setdefault(key, set()).add(i)
+    assert seen_keys
+
+
+def test_document_collections_round_trip_nested_fields(spark, tmp_path):
+    from reelstats.sources import files
+    users = spark.createDataFrame([(1, "a", None, None, None, (["x", ""],)), (2, "b", None, "DE", 3, None)],
+                                  schemas.USERS)
+    path = str(tmp_path / "users")
+    files.document_overwrite(users, path, "json")
+    files.document_append(users.limit(0), path, "json")
+    back = files.document_scan(spark, schemas.USERS, path, "json")
+    assert sorted(back.collect()) == sorted(users.collect())
+    text = "".join(r.value for r in spark.read.text(path).collect())
+    assert '"country":null' in text
