@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelstats.plans import analytics, estimates, incremental, loads, lookups, prepare, reports, similarity
+from reelstats.plans import analytics, benchmarks, estimates, incremental, loads, lookups, prepare, reports, similarity
 from reelstats.streaming import jobs as streaming
 from tests.oracle import assert_same, rows_of_duck, rows_of_spark, duck
 
@@ -65,6 +65,8 @@ CASES = {
     "merge_rating_batches": (incremental.run_merge_rating_batches, incremental.MERGE_RATING_BATCHES_SQL),
     "co_rated_pairs": (similarity.run_co_rated_pairs, similarity.CO_RATED_PAIRS_SQL),
     "similar_movies": (similarity.run_similar_movies, similarity.SIMILAR_MOVIES_SQL),
+    "cold_start_penalty": (benchmarks.run_cold_start_penalty, benchmarks.COLD_START_PENALTY_SQL),
+    "rating_hour_profile": (benchmarks.run_rating_hour_profile, benchmarks.RATING_HOUR_PROFILE_SQL),
     "streaming_movie_stats": (streaming.run_streaming_movie_stats, analytics.MOVIE_RATING_STATS_SQL),
     "streaming_leaderboard": (streaming.run_streaming_leaderboard, analytics.MOST_RATED_MOVIES_SQL),
     "streaming_trending_window": (streaming.run_streaming_trending_window, streaming.STREAMING_TRENDING_WINDOW_SQL),
