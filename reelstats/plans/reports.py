@@ -154,14 +154,14 @@ def user_rating_profile(ratings: DataFrame) -> DataFrame:
 def user_sessions(ratings: DataFrame, gap_minutes: int = 30, chunk_hours: int = 1) -> DataFrame:
     """Sessions of each user's ratings, split where the gap reaches ``gap_minutes``.
 
-    A single user may hold a large share of all rows, so the user's timeline
-    is never windowed as one group. Rows are first sessionised within
-    (user, hour) chunks and reduced, in the same pass, to one row per
-    (sub-session, movie). The sub-sessions, far fewer than rows, are stitched
-    per user where the gap between one's end and the next one's start is
-    below the threshold; the per-movie rows are then mapped to their session
-    and reduced per (session, movie) and per session, so distinct movies are
-    a distributed two-step count as well.
+    A single user may hold a large share of all rows, so no window ever spans
+    a user's rows or sessions. Rows are sessionised within (user, hour)
+    chunks, and reduced in the same pass to one row per (sub-session, movie).
+    Every sub-session after the first of its chunk starts a session by
+    construction; whether a chunk's first sub-session continues the previous
+    one is decided per user over one row per active chunk (bounded by the
+    time span, not by rows), which also carries the start of the most recent
+    session forward. Distinct movies are then a distributed two-step count.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     chunk = F.floor(C.timestamp_to_epoch("ts") / (chunk_hours * 3600))
@@ -175,15 +175,23 @@ def user_sessions(ratings: DataFrame, gap_minutes: int = 30, chunk_hours: int =
     sub = ["user_id", "__chunk", "__sub"]
     per_movie = (rows.groupBy(*sub, "movie_id")
                  .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n")))
-    subs = per_movie.groupBy(*sub).agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                       F.sum("n").alias("n"))
-    w_subs = Window.partitionBy("user_id").orderBy("start")
-    new = F.coalesce(F.timestamp_diff("MICROSECOND", F.lag("end").over(w_subs), F.col("start")) >= gap_us,
-                     F.lit(True))
-    subs = subs.withColumn("__session", F.sum(new.cast("int")).over(
-        w_subs.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    subs = subs.withColumn("session_start", F.min("start").over(Window.partitionBy("user_id", "__session")))
-    mapped = per_movie.join(subs.select(*sub, "session_start"), sub)
+    subs = per_movie.groupBy(*sub).agg(F.min("start").alias("start"))
+    chunks = subs.groupBy("user_id", "__chunk").agg(
+        F.min("start").alias("first_start"),
+        F.max(F.when(F.col("__sub") > 1, F.col("start"))).alias("inner_break"))
+    ends = per_movie.groupBy("user_id", "__chunk").agg(F.max("end").alias("last_end"))
+    w_chunks = Window.partitionBy("user_id").orderBy("__chunk")
+    chunks = chunks.join(ends, ["user_id", "__chunk"])
+    first_new = F.coalesce(F.timestamp_diff("MICROSECOND", F.lag("last_end").over(w_chunks), F.col("first_start"))
+                           >= gap_us, F.lit(True))
+    chunks = chunks.withColumn("__first_new", first_new).withColumn(
+        "__break", F.coalesce("inner_break", F.when(F.col("__first_new"), F.col("first_start"))))
+    carried = F.max("__break").over(w_chunks.rowsBetween(Window.unboundedPreceding, -1))
+    chunks = chunks.select("user_id", "__chunk", F.when(F.col("__first_new"), F.col("first_start"))
+                           .otherwise(carried).alias("__first_session"))
+    mapping = subs.join(chunks, ["user_id", "__chunk"]).select(
+        *sub, F.when(F.col("__sub") == 1, F.col("__first_session")).otherwise(F.col("start")).alias("session_start"))
+    mapped = per_movie.join(mapping, sub)
     per_session_movie = (mapped.groupBy("user_id", "session_start", "movie_id")
                          .agg(F.max("end").alias("end"), F.sum("n").alias("n")))
     return (per_session_movie.groupBy("user_id", "session_start")
@@ -411,14 +419,16 @@ SELECT user_id, count(*) AS n, count(DISTINCT movie_id) AS movies, avg(rating) A
        count(DISTINCT CAST(ts AS DATE)) AS active_days
 FROM rating_docs GROUP BY user_id"""
 
+# Sessions are numbered over distinct timestamps, so rows with equal ts can
+# never be ordered differently by the two window functions.
 USER_SESSIONS_SQL = """
-WITH o AS (SELECT user_id, movie_id, ts, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev
-           FROM rating_docs WHERE ts IS NOT NULL),
-s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+WITH d AS (SELECT DISTINCT user_id, ts FROM rating_docs WHERE ts IS NOT NULL),
+o AS (SELECT user_id, ts, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev FROM d),
+s AS (SELECT user_id, ts, sum(CASE WHEN prev IS NULL OR ts - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
                   OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM o)
-SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n,
-       count(DISTINCT movie_id) AS movies
-FROM s GROUP BY user_id, sid"""
+SELECT r.user_id, min(r.ts) AS session_start, max(r.ts) AS session_end, count(*) AS n,
+       count(DISTINCT r.movie_id) AS movies
+FROM rating_docs r JOIN s USING (user_id, ts) GROUP BY r.user_id, s.sid"""
 
 INACTIVE_USERS_SQL = """
 WITH r AS (SELECT user_id, max(ts) AS last_ts, count(*) AS n FROM rating_docs GROUP BY user_id)
