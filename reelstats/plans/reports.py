@@ -175,13 +175,11 @@ def user_sessions(ratings: DataFrame, gap_minutes: int = 30, chunk_hours: int =
     sub = ["user_id", "__chunk", "__sub"]
     per_movie = (rows.groupBy(*sub, "movie_id")
                  .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n")))
-    subs = per_movie.groupBy(*sub).agg(F.min("start").alias("start"))
+    subs = per_movie.groupBy(*sub).agg(F.min("start").alias("start"), F.max("end").alias("end"))
     chunks = subs.groupBy("user_id", "__chunk").agg(
-        F.min("start").alias("first_start"),
+        F.min("start").alias("first_start"), F.max("end").alias("last_end"),
         F.max(F.when(F.col("__sub") > 1, F.col("start"))).alias("inner_break"))
-    ends = per_movie.groupBy("user_id", "__chunk").agg(F.max("end").alias("last_end"))
     w_chunks = Window.partitionBy("user_id").orderBy("__chunk")
-    chunks = chunks.join(ends, ["user_id", "__chunk"])
     first_new = F.coalesce(F.timestamp_diff("MICROSECOND", F.lag("last_end").over(w_chunks), F.col("first_start"))
                            >= gap_us, F.lit(True))
     chunks = chunks.withColumn("__first_new", first_new).withColumn(
