@@ -110,6 +110,20 @@ def load_relational(movies: DataFrame, ratings: DataFrame, users: DataFrame, loc
     return agg.table_row_counts({n: spark.table(f"{database}.{n}") for n in ("movies", "users", "ratings")})
 
 
+def relational_load(spark: SparkSession, path: str, table: str, schema, location: str,
+                    database: str = "default") -> DataFrame:
+    """Load a headed CSV file by position into a typed flat table.
+
+    Columns bind by position to ``schema``; an empty field is NULL, and any
+    value that does not parse as its column's type fails the whole load
+    before the table is replaced.
+    """
+    options = {k: v for k, v in files.CSV_READ_OPTIONS.items() if k not in ("inferSchema", "mode")}
+    rows = spark.read.schema(schema).options(**options).option("mode", "FAILFAST").csv(path)
+    rows.write.mode("overwrite").option("path", location).saveAsTable(f"{database}.{table}")
+    return spark.table(f"{database}.{table}")
+
+
 def cluster_ratings(ratings: DataFrame, key: str, out: str, source: str | None = None) -> DataFrame:
     """Write a copy of the ratings laid out by ``key``, newest time first, and read it back."""
     if source is not None and out.rstrip("/") == source.rstrip("/"):
