@@ -5,10 +5,12 @@ schema, keeps its progress and state in a checkpoint folder, and publishes
 through a sink that is exactly-once across restarts:
 
 * appends go to Spark's file sink, whose commit log never re-emits a batch;
-* tables that change with every batch (statistics, leaderboards, windows) are
-  published by ``foreachBatch`` into a folder per batch id, written with
-  overwrite, so replaying a batch after a failure rewrites the same folder;
-  readers take the newest committed batch folder.
+* aggregates in update mode publish, per batch, only the rows the batch
+  changed, into a folder of that batch id written with overwrite (a replayed
+  batch rewrites the same folder); readers take the latest row per key, so a
+  batch costs the size of its changes, not of the table;
+* small tables replaced whole (the leaderboard) are published per batch id
+  the same way, and readers take the newest committed batch folder.
 
 Event-time operators need a zoned timestamp: the zone-free ``ts`` is turned
 into the same UTC instant through epoch seconds, so windows are aligned to
@@ -77,11 +79,8 @@ def publish_batch(df: DataFrame, batch_id: int, root: str) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch={batch_id:012d}")
 
 
-def read_published(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
-    """The newest committed version of a table published with ``publish_batch``.
-
-    With ``before``, only versions of earlier batches are considered.
-    """
+def read_published(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest committed version of a table published with ``publish_batch``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -90,22 +89,25 @@ def read_published(spark: SparkSession, root: str, schema, before: int | None =
         versions = sorted(s.getPath().getName() for s in fs.listStatus(p)
                           if s.isDirectory() and s.getPath().getName().startswith("batch=")
                           and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{s.getPath().getName()}/_SUCCESS")))
-    if before is not None:
-        versions = [v for v in versions if int(v.split("=", 1)[1]) < before]
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/{versions[-1]}")
 
 
-def upsert_published(batch: DataFrame, batch_id: int, root: str, keys: list[str]) -> None:
-    """Publish the previous version with the batch's rows replacing theirs by key.
+def publish_changes(df: DataFrame, batch_id: int, root: str) -> None:
+    """Write the rows one batch changed; a replay of the batch rewrites the same folder."""
+    publish_batch(df, batch_id, root)
 
-    The previous version is the newest one of an earlier batch, so replaying
-    a batch recomputes exactly the same version.
-    """
-    previous = read_published(batch.sparkSession, root, batch.schema, before=batch_id)
-    merged = previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    publish_batch(merged, batch_id, root)
+
+def read_changes(spark: SparkSession, root: str, schema, keys: list[str]) -> DataFrame:
+    """The current table behind a changelog: for each key, its row from the latest batch."""
+    if not files.path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    logged = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    rows = spark.read.schema(logged).parquet(root)
+    others = [c for c in schema.fieldNames() if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("__row"))
+    return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*schema.fieldNames())
 
 
 def _movie_partials(stream: DataFrame) -> DataFrame:
@@ -125,16 +127,16 @@ def streaming_movie_stats(spark: SparkSession, source: str, root: str,
     """Per-movie counts and means kept in checkpointed state, published after each batch.
 
     State is one row of mergeable sums per movie. In update mode each batch
-    emits only the movies it changed, which are upserted into the published
-    table.
+    emits only the movies it changed, which are appended to the changelog the
+    current table is read from.
     """
     stats = _movie_partials(rating_stream(spark, source, max_files_per_trigger))
     query = (stats.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(lambda df, i: upsert_published(_with_avg(df).select("movie_id", "avg_rating", "n"),
-                                                          i, f"{root}/table", ["movie_id"]))
+             .foreachBatch(lambda df, i: publish_changes(_with_avg(df).select("movie_id", "avg_rating", "n"),
+                                                         i, f"{root}/table"))
              .trigger(availableNow=True).start())
     run_until_idle(query)
-    return read_published(spark, f"{root}/table", _STATS_OUT)
+    return read_changes(spark, f"{root}/table", _STATS_OUT, ["movie_id"])
 
 
 def streaming_leaderboard(spark: SparkSession, source: str, root: str, top_n: int = 20,
@@ -170,10 +172,10 @@ def streaming_hourly_counts(spark: SparkSession, source: str, root: str, latenes
               .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"))
               .select(as_utc_ntz("w.start").alias("hour_start"), "movie_id", "n", "avg_rating"))
     query = (hourly.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(lambda df, i: upsert_published(df, i, f"{root}/table", ["hour_start", "movie_id"]))
+             .foreachBatch(lambda df, i: publish_changes(df, i, f"{root}/table"))
              .trigger(availableNow=True).start())
     run_until_idle(query)
-    return read_published(spark, f"{root}/table", _HOURLY_OUT)
+    return read_changes(spark, f"{root}/table", _HOURLY_OUT, ["hour_start", "movie_id"])
 
 
 def streaming_trending_window(spark: SparkSession, source: str, root: str,
@@ -181,7 +183,7 @@ def streaming_trending_window(spark: SparkSession, source: str, root: str,
     """Seven-day windows advancing daily (UTC), per movie, with no row dropped for lateness.
 
     Without a watermark every window stays in state, so a late rating still
-    updates its past windows; update mode publishes only changed windows.
+    updates its past windows; update mode publishes only the changed windows.
     """
     rows = (rating_stream(spark, source, max_files_per_trigger)
             .filter(F.col("movie_id").isNotNull() & F.col("ts").isNotNull())
@@ -192,10 +194,10 @@ def streaming_trending_window(spark: SparkSession, source: str, root: str,
                .select(as_utc_ntz("w.start").alias("window_start"), as_utc_ntz("w.end").alias("window_end"),
                        "movie_id", "n", (F.col("rating_sum") / F.col("rated")).alias("avg_rating")))
     query = (windows.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(lambda df, i: upsert_published(df, i, f"{root}/table", ["window_start", "movie_id"]))
+             .foreachBatch(lambda df, i: publish_changes(df, i, f"{root}/table"))
              .trigger(availableNow=True).start())
     run_until_idle(query)
-    return read_published(spark, f"{root}/table", _WINDOW_OUT)
+    return read_changes(spark, f"{root}/table", _WINDOW_OUT, ["window_start", "movie_id"])
 
 
 def streaming_user_sessions(spark: SparkSession, source: str, root: str, gap: str = "30 minutes",
