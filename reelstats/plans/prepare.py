@@ -261,15 +261,19 @@ def run_prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_rejected_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rejected = rejected_rating_rows(Tables(spark, data_dir).rating_rows)
-    files.parquet_sink(rejected, work_path(spark, "prepared/quarantine/ratings"))
-    return rejected
+    """Prepare the ratings file and write the dropped rows to a quarantine folder beside it."""
+    raw = Tables(spark, data_dir).rating_rows
+    root = work_path(spark, "prepared")
+    files.csv_sink(ratings_csv_rows(prepare_ratings(raw)), f"{root}/ratings")
+    files.parquet_sink(rejected_rating_rows(raw), f"{root}/ratings_quarantine")
+    return spark.read.parquet(f"{root}/ratings_quarantine")
 
 
 def run_rejected_movie_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rejected = rejected_movie_rows(Tables(spark, data_dir).movie_rows)
-    files.parquet_sink(rejected, work_path(spark, "prepared/quarantine/movies"))
-    return rejected
+    """Write malformed and repeated-id movie rows to a quarantine folder."""
+    out = work_path(spark, "prepared/movies_quarantine")
+    files.parquet_sink(rejected_movie_rows(Tables(spark, data_dir).movie_rows), out)
+    return spark.read.parquet(out)
 
 
 def run_derive_users(spark: SparkSession, data_dir: str) -> DataFrame:

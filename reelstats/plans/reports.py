@@ -258,87 +258,87 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def run_genre_rating_stats(spark, data_dir):
+def run_genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return genre_rating_stats(t.rating_docs, t.movie_docs)
 
 
-def run_top_movies_by_genre(spark, data_dir):
+def run_top_movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return top_movies_by_genre(t.rating_docs, t.movie_docs)
 
 
-def run_trending_by_genre(spark, data_dir):
+def run_trending_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return trending_by_genre(t.rating_docs, t.movie_docs)
 
 
-def run_genre_pair_counts(spark, data_dir):
+def run_genre_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_pair_counts(_t(spark, data_dir).movie_docs)
 
 
-def run_user_genre_affinity(spark, data_dir):
+def run_user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return user_genre_affinity(t.rating_docs, t.movie_docs)
 
 
-def run_decade_stats(spark, data_dir):
+def run_decade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return decade_stats(t.rating_docs, t.movie_docs)
 
 
-def run_daily_rating_counts(spark, data_dir):
+def run_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_rating_counts(_t(spark, data_dir).rating_docs)
 
 
-def run_movie_weekly_trend(spark, data_dir):
+def run_movie_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_weekly_trend(_t(spark, data_dir).rating_docs)
 
 
-def run_rolling_7day_movie_votes(spark, data_dir):
+def run_rolling_7day_movie_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_7day_movie_votes(_t(spark, data_dir).rating_docs)
 
 
-def run_rating_distribution(spark, data_dir):
+def run_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_distribution(_t(spark, data_dir).rating_docs)
 
 
-def run_late_arrivals(spark, data_dir):
+def run_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals(_t(spark, data_dir).rating_docs)
 
 
-def run_user_rating_profile(spark, data_dir):
+def run_user_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_rating_profile(_t(spark, data_dir).rating_docs)
 
 
-def run_user_sessions(spark, data_dir):
+def run_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_sessions(_t(spark, data_dir).rating_docs)
 
 
-def run_inactive_users(spark, data_dir):
+def run_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return inactive_users(t.user_docs, t.rating_docs)
 
 
-def run_country_genre_preferences(spark, data_dir):
+def run_country_genre_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_genre_preferences(_t(spark, data_dir).user_docs)
 
 
-def run_user_preference_rows(spark, data_dir):
+def run_user_preference_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_preference_rows(_t(spark, data_dir).user_docs)
 
 
-def run_ratings_by_country(spark, data_dir):
+def run_ratings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return ratings_by_country(t.rating_docs, t.user_docs)
 
 
-def run_age_band_top_movies(spark, data_dir):
+def run_age_band_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return age_band_top_movies(t.rating_docs, t.user_docs, t.movie_docs)
 
 
-def run_cohort_activity(spark, data_dir):
+def run_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return cohort_activity(t.rating_docs, t.user_docs)
 

@@ -9,8 +9,9 @@ through a sink that is exactly-once across restarts:
   changed, into a folder of that batch id written with overwrite (a replayed
   batch rewrites the same folder); readers take the latest row per key, so a
   batch costs the size of its changes, not of the table;
-* small tables replaced whole (the leaderboard) are published per batch id
-  the same way, and readers take the newest committed batch folder.
+* tables bounded by the catalog (movie statistics, the leaderboard) are
+  published whole per batch id the same way, and readers take the newest
+  committed batch folder.
 
 Event-time operators need a zoned timestamp: the zone-free ``ts`` is turned
 into the same UTC instant through epoch seconds, so windows are aligned to
@@ -126,17 +127,17 @@ def streaming_movie_stats(spark: SparkSession, source: str, root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-movie counts and means kept in checkpointed state, published after each batch.
 
-    State is one row of mergeable sums per movie. In update mode each batch
-    emits only the movies it changed, which are appended to the changelog the
-    current table is read from.
+    State is one row of mergeable sums per movie, so the whole statistics
+    table is bounded by the catalog: complete mode hands it to each batch,
+    which publishes it as that batch's version of the table.
     """
     stats = _movie_partials(rating_stream(spark, source, max_files_per_trigger))
-    query = (stats.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(lambda df, i: publish_changes(_with_avg(df).select("movie_id", "avg_rating", "n"),
-                                                         i, f"{root}/table"))
+    query = (stats.writeStream.outputMode("complete").option("checkpointLocation", f"{root}/checkpoint")
+             .foreachBatch(lambda df, i: publish_batch(_with_avg(df).select("movie_id", "avg_rating", "n"),
+                                                       i, f"{root}/table"))
              .trigger(availableNow=True).start())
     run_until_idle(query)
-    return read_changes(spark, f"{root}/table", _STATS_OUT, ["movie_id"])
+    return read_published(spark, f"{root}/table", _STATS_OUT)
 
 
 def streaming_leaderboard(spark: SparkSession, source: str, root: str, top_n: int = 20,
