@@ -80,11 +80,14 @@ def most_active_user(ratings: DataFrame) -> DataFrame:
 def top_user_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings of the most active user.
 
-    The single-row user is joined as a semi join; Spark broadcasts a one-row
-    side, so the ratings are not shuffled for it.
+    The user id is a scalar subquery, evaluated first and pushed into the
+    ratings scan as an equality filter: on a layout clustered by user,
+    Parquet statistics then skip every other user's row groups, and nothing
+    is shuffled or broadcast for the filter. An empty table gives a null id
+    and so no rows.
     """
     top = most_active_user(ratings).select("user_id")
-    return ratings.join(F.broadcast(top), "user_id", "left_semi")
+    return ratings.filter(F.col("user_id") == top.scalar())
 
 
 def user_history(ratings: DataFrame, movies: DataFrame, limit: int = 200, limit_first: bool = False) -> DataFrame:

@@ -158,3 +158,10 @@ def test_seeded_values_do_not_depend_on_partitioning(spark):
     cols = [C.seeded_country(42, "user_id").alias("c"), C.seeded_age(42, "user_id").alias("a")]
     assert sorted(users.repartition(1).select("user_id", *cols).collect()) == sorted(
         users.repartition(9).select("user_id", *cols).collect())
+
+
+def test_user_history_of_an_empty_table_is_empty(spark, movies):
+    empty = spark.createDataFrame([], schemas.RATINGS)
+    assert analytics.user_history(empty, movies, 5).count() == 0
+    assert analytics.user_history(empty, movies, 5, limit_first=True).count() == 0
+    assert analytics.most_active_user(empty).count() == 0
