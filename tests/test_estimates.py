@@ -61,3 +61,16 @@ def test_approx_latency_p95_rank(spark, odd):
         target = math.floor(0.95 * (k - 1))
         pos = [i for i, x in enumerate(xs) if abs(1000 * x - r.p95_ms) < 1e-9]
         assert pos and min(abs(p - target) for p in pos) <= max(1, math.floor(0.01 * k))
+
+
+def test_minhash_pairs_are_exact_and_recall_holds_with_crowded_buckets(spark, data_root):
+    from reelstats.plans import similarity
+    from tests.oracle import duck
+    sf = f"{data_root}/sf0.01"
+    want = {(a, b): j for a, b, j in duck(sf).execute(similarity.EXACT_SIMILAR_PAIRS_SQL).fetchall()}
+    ratings = Tables(spark, sf).rating_docs
+    for max_bucket in (64, 1):
+        got = {(r.movie_a, r.movie_b): r.jaccard
+               for r in similarity.approx_similar_movies(ratings, max_bucket=max_bucket).collect()}
+        assert all(k in want and abs(got[k] - want[k]) < 1e-12 for k in got)
+        assert len(set(got) & set(want)) >= 0.9 * len(want)
