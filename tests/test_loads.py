@@ -9,6 +9,7 @@ from reelstats.plans import loads
 
 
 def docs(spark, movie_ids, user_ids, ratings):
+    """Made-up movies, users and ratings for the load tests."""
     movies = spark.createDataFrame([(m, f"t{m}", 2000, ["Drama"]) for m in movie_ids], schemas.MOVIES)
     users = spark.createDataFrame([(u, f"user_{u}", None, "DE", 30, ([],)) for u in user_ids], schemas.USERS)
     rows = spark.createDataFrame([(u, m, 4.0, dt.datetime(2024, 1, 1, h)) for h, (u, m) in enumerate(ratings)],

@@ -107,6 +107,7 @@ def test_typed_users(spark, csv_dir):
 
 @pytest.mark.parametrize("field,value", [("age", "abc"), ("join_date", "2023-13-01"), ("user_id", "x1")])
 def test_typed_users_fail_on_unparseable_values(spark, field, value):
+    # A made-up user row with one field corrupted on purpose.
     row = {"user_id": "7", "name": "", "join_date": "2023-01-01", "country": "DE", "age": "30", "genres": ""}
     row[field] = value
     raw = spark.createDataFrame([row], schemas.RAW_USERS)
