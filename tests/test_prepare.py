@@ -166,3 +166,11 @@ def test_user_history_of_an_empty_table_is_empty(spark, movies):
     assert analytics.user_history(empty, movies, 5).count() == 0
     assert analytics.user_history(empty, movies, 5, limit_first=True).count() == 0
     assert analytics.most_active_user(empty).count() == 0
+
+
+def test_history_forms_agree_without_orphans(ratings, movies):
+    known = ratings.join(movies.select("movie_id"), "movie_id", "left_semi")
+    for limit in (1, 2, 3, 10):
+        first = [tuple(r) for r in analytics.user_history(known, movies, limit, limit_first=True).collect()]
+        joined = [tuple(r) for r in analytics.user_history(known, movies, limit, limit_first=False).collect()]
+        assert first == joined
