@@ -6,9 +6,11 @@ through a sink that is exactly-once across restarts:
 
 * appends go to Spark's file sink, whose commit log never re-emits a batch;
 * aggregates in update mode publish, per batch, only the rows the batch
-  changed, into a folder of that batch id written with overwrite (a replayed
-  batch rewrites the same folder); readers take the latest row per key, so a
-  batch costs the size of its changes, not of the table;
+  changed, into a log folder of that batch id written with overwrite (a
+  replayed batch rewrites the same folder); every few batches the log is
+  folded into a base snapshot, and readers take the latest row per key from
+  the newest base plus the batches after it, so a batch costs the size of
+  its changes and a read the size of the table plus recent changes;
 * tables bounded by the catalog (movie statistics, the leaderboard) are
   published whole per batch id the same way, and readers take the newest
   committed batch folder.
@@ -95,17 +97,53 @@ def read_published(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/{versions[-1]}")
 
 
-def publish_changes(df: DataFrame, batch_id: int, root: str) -> None:
-    """Write the rows one batch changed; a replay of the batch rewrites the same folder."""
-    publish_batch(df, batch_id, root)
+# Every this many batches the changelog is folded into a base snapshot.
+COMPACT_EVERY = 10
 
 
-def read_changes(spark: SparkSession, root: str, schema, keys: list[str]) -> DataFrame:
-    """The current table behind a changelog: for each key, its row from the latest batch."""
-    if not files.path_exists(spark, root):
+def publish_changes(df: DataFrame, batch_id: int, root: str, keys: list[str],
+                    compact_every: int = COMPACT_EVERY) -> None:
+    """Write the rows one batch changed, folding the log into a base every few batches.
+
+    A replay of the batch rewrites the same log folder and, when due, the
+    same base, so publishing is idempotent.
+    """
+    publish_batch(df, batch_id, f"{root}/log")
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        current = read_changes(df.sparkSession, root, df.schema, keys, through=batch_id)
+        current.write.mode("overwrite").parquet(f"{root}/base/upto={batch_id:012d}")
+
+
+def _newest_base(spark: SparkSession, root: str, through: int | None) -> int | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{root}/base")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+            if st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/base/{st.getPath().getName()}/_SUCCESS"))]
+    done = [b for b in done if through is None or b < through]
+    return max(done) if done else None
+
+
+def read_changes(spark: SparkSession, root: str, schema, keys: list[str], through: int | None = None) -> DataFrame:
+    """The current table behind a changelog: for each key, its row from the latest batch.
+
+    Reading starts from the newest base snapshot; log batches it already
+    holds are skipped by partition pruning. ``through`` limits the read to
+    batches up to that one.
+    """
+    if not files.path_exists(spark, f"{root}/log"):
         return spark.createDataFrame([], schema)
     logged = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    rows = spark.read.schema(logged).parquet(root)
+    rows = spark.read.schema(logged).parquet(f"{root}/log")
+    if through is not None:
+        rows = rows.filter(F.col("batch") <= through)
+    base = _newest_base(spark, root, through)
+    if base is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{root}/base/upto={base:012d}")
+        rows = rows.filter(F.col("batch") > base).unionByName(snapshot.withColumn("batch", F.lit(base).cast("long")))
     others = [c for c in schema.fieldNames() if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("__row"))
     return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*schema.fieldNames())
@@ -173,7 +211,7 @@ def streaming_hourly_counts(spark: SparkSession, source: str, root: str, latenes
               .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"))
               .select(as_utc_ntz("w.start").alias("hour_start"), "movie_id", "n", "avg_rating"))
     query = (hourly.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(lambda df, i: publish_changes(df, i, f"{root}/table"))
+             .foreachBatch(lambda df, i: publish_changes(df, i, f"{root}/table", ["hour_start", "movie_id"]))
              .trigger(availableNow=True).start())
     run_until_idle(query)
     return read_changes(spark, f"{root}/table", _HOURLY_OUT, ["hour_start", "movie_id"])
@@ -195,7 +233,7 @@ def streaming_trending_window(spark: SparkSession, source: str, root: str,
                .select(as_utc_ntz("w.start").alias("window_start"), as_utc_ntz("w.end").alias("window_end"),
                        "movie_id", "n", (F.col("rating_sum") / F.col("rated")).alias("avg_rating")))
     query = (windows.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(lambda df, i: publish_changes(df, i, f"{root}/table"))
+             .foreachBatch(lambda df, i: publish_changes(df, i, f"{root}/table", ["window_start", "movie_id"]))
              .trigger(availableNow=True).start())
     run_until_idle(query)
     return read_changes(spark, f"{root}/table", _WINDOW_OUT, ["window_start", "movie_id"])

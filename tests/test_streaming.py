@@ -129,3 +129,17 @@ def test_file_ingest_splits_good_and_bad_rows_once(spark, tmp_path):
     assert good.count() == 3
     bad = {(r.user_id, r.reason) for r in jobs.read_ingested(spark, root, "quarantine").collect()}
     assert bad == {("u3", "user_id"), ("4", "movie_id"), ("5", "rating")}
+
+
+def test_changelog_compaction_keeps_the_latest_rows(spark, tmp_path):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    root = str(tmp_path / "table")
+    # Made-up updates: batch i sets key i % 3 to i.
+    for i in range(7):
+        jobs.publish_changes(spark.createDataFrame([(i % 3, i)], schema), i, root, ["k"], compact_every=3)
+    got = {r.k: r.v for r in jobs.read_changes(spark, root, schema, ["k"]).collect()}
+    assert got == {0: 6, 1: 4, 2: 5}
+    # A replayed batch rewrites the same log folder and base.
+    jobs.publish_changes(spark.createDataFrame([(2, 5)], schema), 5, root, ["k"], compact_every=3)
+    assert {r.k: r.v for r in jobs.read_changes(spark, root, schema, ["k"]).collect()} == got
