@@ -78,3 +78,25 @@ def test_recommendations_are_unseen_and_complete(spark, small, tmp_path):
         unseen = len(items - {m for (a, m) in seen if a == u})
         assert n == min(10, unseen)
     assert (recs.groupby("user_id")["rank"].apply(lambda r: sorted(r) == list(range(1, len(r) + 1)))).all()
+
+
+def test_top_unseen_equals_brute_force(spark, monkeypatch):
+    # Made-up factors: 30 users and 25 movies of rank 3, some movies seen.
+    rng = np.random.default_rng(5)
+    uf = [(u, rng.normal(size=3).astype(float).tolist()) for u in range(1, 31)]
+    vf = [(m, rng.normal(size=3).astype(float).tolist()) for m in range(100, 125)]
+    seen = [(u, m) for u in range(1, 31) for m in range(100, 125) if (u * m) % 7 == 0]
+    monkeypatch.setattr(models, "SCORE_TILE", 8)
+    monkeypatch.setattr(models, "SCORE_BLOCK", 6)
+    users = spark.createDataFrame(uf, "id int, features array<float>")
+    items = spark.createDataFrame(vf, "id int, features array<float>")
+    got = {(r.user_id, r.rank): r.movie_id for r in
+           models.top_unseen(users, items, spark.createDataFrame(seen, "user_id bigint, movie_id bigint"), 4).collect()}
+    seen_set = set(seen)
+    want = {}
+    for u, x in uf:
+        x32 = np.array(x, dtype=np.float32)
+        scored = sorted(((-float(x32 @ np.array(v, dtype=np.float32)), m) for m, v in vf if (u, m) not in seen_set))
+        for rank, (_, m) in enumerate(scored[:4], start=1):
+            want[(u, rank)] = m
+    assert got == want
