@@ -84,6 +84,15 @@ def flat_tables(movies: DataFrame, ratings: DataFrame, users: DataFrame) -> dict
     return {"movies": m, "users": u, "ratings": r}
 
 
+def wide_ids(movies: DataFrame, ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Ids that do not fit the relational tables' 32-bit integer columns."""
+    def outside(df: DataFrame, key: str, name: str) -> DataFrame:
+        return (df.filter(~F.col(key).between(-2**31, 2**31 - 1))
+                .select(F.lit(name).alias("collection"), F.col(key).alias("id_value")).distinct())
+    return (outside(movies, "movie_id", "movies").unionByName(outside(users, "user_id", "users"))
+            .unionByName(outside(ratings, "movie_id", "ratings")).unionByName(outside(ratings, "user_id", "ratings")))
+
+
 def load_relational(movies: DataFrame, ratings: DataFrame, users: DataFrame, location: str,
                     database: str = "default", buckets: int = 8) -> DataFrame:
     """Replace the flat ``movies``, ``users`` and ``ratings`` tables, parents first.
@@ -95,6 +104,7 @@ def load_relational(movies: DataFrame, ratings: DataFrame, users: DataFrame, loc
     so joins and lookups on either key read co-located, sorted data.
     """
     _refuse_if_any(key_report(movies, users), "primary key violation")
+    _refuse_if_any(wide_ids(movies, ratings, users), "ids beyond 32 bits")
     orphans = (rel.orphans(ratings, movies, "movie_id").select(F.lit("movie").alias("missing"), "movie_id")
                .unionByName(rel.orphans(ratings, users, "user_id")
                             .select(F.lit("user").alias("missing"), F.col("user_id").alias("movie_id"))))

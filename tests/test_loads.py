@@ -85,3 +85,25 @@ def test_document_collections_round_trip_nested_fields(spark, tmp_path):
     assert sorted(back.collect()) == sorted(users.collect())
     text = "".join(r.value for r in spark.read.text(path).collect())
     assert '"country":null' in text
+
+
+def test_relational_load_fails_on_unparseable_values_and_keeps_empty_as_null(spark, tmp_path):
+    good = tmp_path / "good"
+    good.mkdir()
+    # Made-up prepared movie files.
+    (good / "part.csv").write_text('movieId,title,year,genres\n1,"A, b",1999,Drama|War\n2,,,\n')
+    table = loads.relational_load(spark, str(good), "movies_ok", schemas.FLAT_MOVIES, str(tmp_path / "t1"))
+    assert sorted(tuple(r) for r in table.collect()) == [(1, "A, b", 1999, "Drama|War"), (2, None, None, None)]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "part.csv").write_text("movieId,title,year,genres\n1,A,19x9,Drama\n")
+    with pytest.raises(Exception):
+        loads.relational_load(spark, str(bad), "movies_bad", schemas.FLAT_MOVIES, str(tmp_path / "t2"))
+
+
+def test_load_relational_refuses_ids_beyond_32_bits_before_writing(spark, tmp_path):
+    movies, ratings, users = docs(spark, [1, 2**31], [1], [(1, 1)])
+    where = tmp_path / "wh"
+    with pytest.raises(loads.KeyViolation, match="beyond 32 bits"):
+        loads.load_relational(movies, ratings, users, str(where), database="default")
+    assert not where.exists()
