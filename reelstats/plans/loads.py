@@ -15,7 +15,7 @@ from reelstats.functions import columns as C
 from reelstats.operators import aggregates as agg
 from reelstats.operators import relational as rel
 from reelstats.plans import prepare
-from reelstats.session import work_path
+from reelstats.session import cut_lineage, work_path
 from reelstats.sources import files
 from reelstats.sources.tables import Tables
 
@@ -55,8 +55,11 @@ def load_documents(movies: DataFrame, ratings: DataFrame, users: DataFrame, stor
     Refuses, before writing anything, when a movie or user key repeats or is
     null. Ratings of unknown users or movies are loaded. The ratings are
     stored twice, laid out by movie then newest time and by user then newest
-    time, the access paths the queries use. Returns document counts.
+    time, the access paths the queries use. Returns document counts. The
+    inputs are materialised once first, so a value that does not parse fails
+    the load there, before anything is replaced.
     """
+    movies, ratings, users = (cut_lineage(df) for df in (movies, ratings, users))
     _refuse_if_any(key_report(movies, users), "repeated or null keys")
     root = store.rstrip("/")
     files.document_overwrite(movies, f"{root}/movies", fmt, options)
@@ -101,8 +104,11 @@ def load_relational(movies: DataFrame, ratings: DataFrame, users: DataFrame, loc
     checked before anything is replaced; a violation fails the whole load
     and leaves the previous tables as they were. The ratings table is
     bucketed and sorted by movie then time, with a copy by user then time,
-    so joins and lookups on either key read co-located, sorted data.
+    so joins and lookups on either key read co-located, sorted data. The
+    inputs are materialised once first, so unparseable values also fail the
+    load before anything is replaced.
     """
+    movies, ratings, users = (cut_lineage(df) for df in (movies, ratings, users))
     _refuse_if_any(key_report(movies, users), "primary key violation")
     _refuse_if_any(wide_ids(movies, ratings, users), "ids beyond 32 bits")
     orphans = (rel.orphans(ratings, movies, "movie_id").select(F.lit("movie").alias("missing"), "movie_id")

@@ -107,3 +107,15 @@ def test_load_relational_refuses_ids_beyond_32_bits_before_writing(spark, tmp_pa
     with pytest.raises(loads.KeyViolation, match="beyond 32 bits"):
         loads.load_relational(movies, ratings, users, str(where), database="default")
     assert not where.exists()
+
+
+def test_unparseable_values_fail_before_any_collection_is_replaced(spark, tmp_path):
+    from reelstats.plans import prepare
+    # A made-up prepared movie row whose year does not parse.
+    raw = spark.createDataFrame([("1", "A", "19x9", "Drama")], "movie_id string, title string, year string, genres string")
+    movies = prepare.typed_movies(raw)
+    _, ratings, users = docs(spark, [1], [1], [(1, 1)])
+    store = tmp_path / "store"
+    with pytest.raises(Exception, match="unparseable year"):
+        loads.load_documents(movies, ratings, users, str(store))
+    assert not store.exists()
