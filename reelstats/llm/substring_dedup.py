@@ -48,8 +48,8 @@ ANCHOR = 32
 SPAN = LENGTH - ANCHOR + 1
 PART = 1 << 22
 CROWD = 2000
-SHARD_BYTES = 1 << 20
-TASK_BYTES = 1 << 22
+SHARD_BYTES = 1 << 19
+TASK_BYTES = 1 << 21
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -100,25 +100,31 @@ def text_segments(data: bytes) -> Iterator[tuple[int, int, int, int]]:
             yield anchor, xxhash.xxh3_64_intdigest(text[a:b + LENGTH - 1]) - (1 << 63), part + a, b - a
 
 
-def shard_transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _stable_order(ranks: np.ndarray) -> np.ndarray:
+    """Stable order of numbers below 2**32, by their two halves; 16-bit keys are counted, not compared."""
+    low = np.argsort((ranks & 0xFFFF).astype(np.uint16), kind="stable")
+    return low[np.argsort((ranks[low] >> 16).astype(np.uint16), kind="stable")]
+
+
+def shard_transform(blocks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The transform of one shard: symbols, and the text and offset of each rotation in sorted order.
 
-    A text's rotations are ordered by their first LENGTH bytes, taken as hashed
-    blocks; the symbol of a rotation is the block before it.
+    ``blocks`` numbers the BLOCK bytes that start at each byte of the shard's
+    texts. Rotations are ordered by their first LENGTH bytes; the symbol of a
+    rotation is the block before it.
     """
-    sizes = np.array([len(t) for t in texts], dtype=np.int64)
-    owner = np.repeat(np.arange(len(texts)), sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
     first = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    offset = np.arange(len(owner)) - first
-    size = sizes[owner]
-    blocks = np.concatenate([_hashes(t + t[:BLOCK - 1], BLOCK) for t in texts])
-    _, rank = np.unique(blocks, return_inverse=True)
-    step = BLOCK
+    offset, size = np.arange(len(owner)) - first, sizes[owner]
+    rank, order, step = blocks, _stable_order(blocks), BLOCK
     while step < LENGTH:
         after = rank[first + (offset + step) % size]
-        _, rank = np.unique(rank * np.int64(len(rank)) + after, return_inverse=True)
+        order = _stable_order(after)
+        order = order[_stable_order(rank[order])]
+        parted = (rank[order][1:] != rank[order][:-1]) | (after[order][1:] != after[order][:-1])
+        rank = np.empty_like(rank)
+        rank[order] = np.r_[0, np.cumsum(parted)]
         step *= 2
-    order = np.argsort(rank, kind="stable")
     before = first[order] + (offset[order] - BLOCK) % size[order]
     return blocks[before], owner[order], offset[order]
 
@@ -129,13 +135,13 @@ def merge_transforms(symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]
     Rotations in one interval agree in their first LENGTH bytes. The k-th
     rotation of a shard in the merged order is the k-th of its own order.
     """
-    shard = np.repeat(np.arange(len(symbols), dtype=np.int32), [len(s) for s in symbols])
+    shard = np.repeat(np.arange(len(symbols), dtype=np.uint16), [len(s) for s in symbols])
     interval = np.zeros(len(shard), dtype=np.int64)
     merged = np.concatenate(symbols)
     for _ in range(LENGTH // BLOCK):
-        before = np.empty(len(shard), dtype=np.uint64)
+        before = np.empty_like(merged)
         before[np.argsort(shard, kind="stable")] = merged
-        moved = np.argsort(before, kind="stable")
+        moved = _stable_order(before)
         shard, before, interval = shard[moved], before[moved], interval[moved]
         parted = (before[1:] != before[:-1]) | (interval[1:] != interval[:-1])
         interval = np.r_[0, np.cumsum(parted)]
@@ -143,23 +149,29 @@ def merge_transforms(symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]
 
 
 def repeated_starts(texts: list[bytes], windows: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
-    """Per text, which of its first ``windows`` strings occur twice or more, copies counted."""
-    ends = np.cumsum([len(t) for t in texts])
+    """Per text, which of its first ``windows`` strings occur twice or more, copies counted.
+
+    Every text is at least BLOCK bytes long.
+    """
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    # Each text is followed by its own beginning, since rotations run on there.
+    padded = _hashes(b"".join([t + t[:BLOCK - 1] for t in texts]) + bytes(BLOCK), BLOCK)
+    text_of = np.repeat(np.arange(len(texts)), sizes)
+    _, blocks = np.unique(padded[np.arange(len(text_of)) + text_of * (BLOCK - 1)], return_inverse=True)
+    ends = np.cumsum(sizes)
     cuts = [0, *(np.flatnonzero(np.diff(ends // SHARD_BYTES)) + 1).tolist(), len(texts)]
-    parts = [(a, *shard_transform(texts[a:b])) for a, b in zip(cuts, cuts[1:])]
+    at = np.r_[0, ends]
+    parts = [(a, *shard_transform(blocks[at[a]:at[b]], sizes[a:b])) for a, b in zip(cuts, cuts[1:])]
     shard, interval = merge_transforms([p[1] for p in parts])
-    back = np.argsort(shard, kind="stable")
     owner = np.concatenate([a + p for a, _, p, _ in parts])
     offset = np.concatenate([p[3] for p in parts])
+    interval = interval[np.argsort(shard, kind="stable")]
     counted = offset < windows[owner]
-    owner, offset, interval = owner[counted], offset[counted], interval[back][counted]
-    again = np.bincount(interval, weights=copies[owner])[interval] > 1
-    result = [np.zeros(n, dtype=bool) for n in windows]
-    flat, base = np.zeros(int(windows.sum()), dtype=bool), np.cumsum(windows) - windows
-    flat[base[owner] + offset] = again
-    for i, (at, n) in enumerate(zip(base, windows)):
-        result[i] = flat[at:at + n]
-    return result
+    owner, offset, interval = owner[counted], offset[counted], interval[counted]
+    base = np.cumsum(windows) - windows
+    flags = np.zeros(int(windows.sum()), dtype=bool)
+    flags[base[owner] + offset] = np.bincount(interval, weights=copies[owner])[interval] > 1
+    return np.split(flags, base[1:])
 
 
 def _runs(flags: np.ndarray) -> list[int]:
@@ -248,11 +260,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
 def removed_mask(n_bytes: int, spans: list | None) -> np.ndarray:
     """Which bytes some repeated string covers."""
-    steps = np.zeros(n_bytes + 1, dtype=np.int64)
-    for span in spans or []:
-        runs = np.asarray(span["runs"], dtype=np.int64) + span["start"]
-        np.add.at(steps, runs[::2], 1)
-        np.add.at(steps, runs[1::2] + LENGTH - 1, -1)
+    runs = np.array([r + span["start"] for span in spans or [] for r in span["runs"]], dtype=np.int64)
+    steps = np.bincount(runs[::2], minlength=n_bytes + 1) - np.bincount(runs[1::2] + LENGTH - 1, minlength=n_bytes + 1)
     return np.cumsum(steps[:-1]) > 0
 
 
