@@ -248,14 +248,16 @@ def line_report(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without the lines that another document keeps; a null text stays null."""
+    names = docs.columns
+
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in frames:
             texts = [t if t is None or not d else b"\n".join(kept_lines(t, d)).decode("utf-8")
                      for t, d in zip(batch.column("text").to_pylist(), batch.column("dropped_keys").to_pylist())]
-            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in docs.columns]
-            yield pa.RecordBatch.from_arrays(columns, names=docs.columns)
+            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return mark_repeated_lines(docs).select(*docs.columns, "dropped_keys").mapInArrow(run, docs.schema)
+    return mark_repeated_lines(docs).select(*names, "dropped_keys").mapInArrow(run, docs.schema)
 
 
 def run_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
