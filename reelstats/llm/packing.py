@@ -18,11 +18,11 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import sys
 import zlib
 from array import array
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -47,6 +47,20 @@ CACHE_WORDS = 300_000
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class WordIds(dict):
+    """Ids of each word with a space before it; None where white space beside that space leaves no sure split."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes | None:
+        if len(self) > CACHE_WORDS:
+            self.clear()
+        self[word] = ids = self.encode(" " + word) if word and word == word.strip() else None
+        return ids
+
+
 class WordTokenizer:
     """Token ids of whole texts as little-endian bytes, word by word.
 
@@ -56,28 +70,22 @@ class WordTokenizer:
     Special tokens spelled out in a text are ordinary text.
     """
 
-    irregular = re.compile(r"\s \S|\S \s|\s\s\Z|\A | \Z")
-
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, bytes] = {}
+        self.known = WordIds(self._encode)
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if self.irregular.search(text):
-            return self._encode(text)
         first, *rest = text.split(" ")
-        if len(self.known) > CACHE_WORDS:
-            self.known = {}
-        known = self.known
-        for word in set(rest) - known.keys():
-            known[word] = self._encode(" " + word)
+        ids = [self.known[word] for word in rest]
+        if None in ids or rest and first[-1:].strip() == "":
+            return self._encode(text)
         # What stands first has no space before it.
-        return self._encode(first) + b"".join(map(known.__getitem__, rest))
+        return self._encode(first) + b"".join(ids)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -104,15 +112,17 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -
             .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
 
 
-def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
-    """The multiset of available lengths with the largest sum within ``room``.
+def fullest(lengths: list[int], counts: dict[int, int], room: int) -> dict[int, int]:
+    """The multiset of available lengths (ascending, with counts) with the largest sum within ``room``.
 
     Bit s of ``reach`` says that some combination sums to s. Copies of a length
     are added in doubling bundles; the walk back takes a bundle only where its
-    sum could not be reached without it.
+    sum could not be reached without it. Long pieces are tried first, and the
+    search ends as soon as the room can be filled exactly.
     """
     reach, mask, steps = 1, (1 << (room + 1)) - 1, []
-    for length in sorted((n for n in counts if n <= room), reverse=True):
+    for i in range(bisect_right(lengths, room) - 1, -1, -1):
+        length = lengths[i]
         left, bundle = min(counts[length], room // length), 1
         while left > 0 and not reach >> room:
             bundle = min(bundle, left)
@@ -136,11 +146,11 @@ def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndar
     counts = dict(zip(values.tolist(), n.tolist()))
     used = dict(zip(values.tolist(), first.tolist()))
     sequence, offset = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
-    made = 0
-    while counts:
-        longest = max(counts)
+    made, left = 0, values.tolist()
+    while left:
+        longest = left[-1]
         counts[longest] -= 1
-        chosen = fullest({k: c for k, c in counts.items() if c}, capacity - longest)
+        chosen = fullest(left, counts, capacity - longest)
         counts[longest] += 1
         chosen[longest] = chosen.get(longest, 0) + 1
         times, at = min(counts[k] // c for k, c in chosen.items()), 0
@@ -152,7 +162,7 @@ def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndar
             used[length] += times * copies
             counts[length] -= times * copies
             if not counts[length]:
-                del counts[length]
+                del left[bisect_right(left, length) - 1]
         made += times
     return sequence, offset
 
