@@ -1,12 +1,10 @@
 """Connected groups of users linked through movies they both rated.
 
-Minimum-label propagation on the user-movie graph, all in DataFrames: each
-round a movie takes the smallest label of its raters, then each user the
-smallest label of its movies. Both steps are partial hash aggregates over
-the distinct edges, so a movie rated by a tenth of all users is reduced map
-side. Labels are checkpointed to the shared checkpoint folder every round,
-which keeps the plan from growing and lets a lost executor recompute only the
-last round. The loop stops when a round changes no label.
+Every rater of a movie is linked with the movie's smallest rater, which
+connects the same users as all pairs would with one link each. Both steps are
+over distinct (user, movie) edges, so a movie rated by a tenth of all users is
+reduced map side. The links are then followed by alternating star steps, whose
+rounds grow with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -14,40 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.operators.components import connected_components
 from reelstats.plans.similarity import rated_pairs
 from reelstats.session import cut_lineage
 from reelstats.sources.tables import Tables
 
-MAX_ROUNDS = 100
 
-
-def co_rating_components(ratings: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    edges = cut_lineage(rated_pairs(ratings))
-    labels = cut_lineage(ratings.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    for _ in range(max_rounds):
-        movie_label = (edges.join(labels, "user_id").groupBy("movie_id").agg(F.min("label").alias("label")))
-        reached = (edges.join(movie_label, "movie_id").groupBy("user_id").agg(F.min("label").alias("reached")))
-        updated = cut_lineage(
-            labels.join(reached, "user_id", "left")
-            .select("user_id", F.least("label", F.coalesce("reached", "label")).alias("label"),
-                    (F.col("reached") < F.col("label")).alias("changed")))
-        labels = updated.select("user_id", "label")
-        if updated.filter(F.col("changed")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("users_in_component"))
-    return labels.join(sizes, "label").select("user_id", F.col("label").alias("component"), "users_in_component")
+def co_rating_components(ratings: DataFrame) -> DataFrame:
+    edges = cut_lineage(rated_pairs(ratings).select("user_id", "movie_id"))
+    smallest = edges.groupBy("movie_id").agg(F.min("user_id").alias("b"))
+    groups = connected_components(edges.join(smallest, "movie_id").select(F.col("user_id").alias("a"), "b"))
+    users = ratings.select(F.col("user_id").alias("node")).distinct()
+    labels = users.join(groups, "node", "left").select(
+        F.col("node").alias("user_id"), F.coalesce("component", "node").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("users_in_component"))
+    return labels.join(sizes, "component").select("user_id", "component", "users_in_component")
 
 
 def run_co_rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_rating_components(Tables(spark, data_dir).rating_docs)
-
-
-CO_RATING_COMPONENTS_SQL = """
-WITH RECURSIVE e AS (SELECT DISTINCT user_id, movie_id FROM rating_docs WHERE movie_id IS NOT NULL),
-uu AS (SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM e a JOIN e b USING (movie_id)),
-reach(u, v) AS (SELECT user_id, user_id FROM (SELECT DISTINCT user_id FROM rating_docs)
-                UNION SELECT reach.u, uu.v FROM reach JOIN uu ON uu.u = reach.v),
-comp AS (SELECT u AS user_id, min(v) AS component FROM reach GROUP BY u)
-SELECT user_id, component, count(*) OVER (PARTITION BY component) AS users_in_component FROM comp"""

@@ -21,16 +21,19 @@ from reelstats.sources.tables import Tables
 
 
 class KeyViolation(ValueError):
-    """A load refused because keys repeat, are missing or have no parent."""
+    """A load refused because keys repeat, are missing or have no parent.
 
-    def __init__(self, message: str, report: list[tuple]):
-        super().__init__(f"{message}: {report}")
-        self.report = report
+    ``path`` names the Parquet folder that lists every offending key once;
+    the message shows the first few.
+    """
+
+    def __init__(self, message: str, count: int, path: str, examples: list[tuple]):
+        super().__init__(f"{message}: {count} keys, listed in {path}, such as {examples}")
+        self.count = count
+        self.path = path
 
 
-# How many offending keys a refused load lists in its error; the full report
-# is the DataFrame returned by ``key_report``.
-REPORT_SAMPLE = 20
+EXAMPLES = 5
 
 
 def key_report(movies: DataFrame, users: DataFrame) -> DataFrame:
@@ -43,9 +46,12 @@ def key_report(movies: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _refuse_if_any(report: DataFrame, message: str) -> None:
-    sample = [tuple(r) for r in report.limit(REPORT_SAMPLE).collect()]
-    if sample:
-        raise KeyViolation(message, sample)
+    found = cut_lineage(report.distinct())
+    count = found.count()
+    if count:
+        path = work_path(report.sparkSession, "refused_keys")
+        found.write.parquet(path)
+        raise KeyViolation(message, count, path, [tuple(r) for r in found.limit(EXAMPLES).collect()])
 
 
 def load_documents(movies: DataFrame, ratings: DataFrame, users: DataFrame, store: str,
@@ -68,7 +74,9 @@ def load_documents(movies: DataFrame, ratings: DataFrame, users: DataFrame, stor
     files.clustered_write(ratings, "user_id", f"{root}/ratings_by_user")
     spark = movies.sparkSession
     read = {"movies": schemas.MOVIES, "ratings": schemas.RATINGS, "users": schemas.USERS}
-    counts = {name: files.document_scan(spark, schema, f"{root}/{name}", fmt, options) for name, schema in read.items()}
+    # The clustered ratings are Parquet whatever the format of the other collections.
+    counts = {name: (spark.read.schema(schema).parquet(f"{root}/{name}") if name == "ratings" else
+                     files.document_scan(spark, schema, f"{root}/{name}", fmt, options)) for name, schema in read.items()}
     return agg.table_row_counts(counts, name_col="collection")
 
 
@@ -135,7 +143,8 @@ def relational_load(spark: SparkSession, path: str, table: str, schema, location
     before the table is replaced.
     """
     options = {k: v for k, v in files.CSV_READ_OPTIONS.items() if k not in ("inferSchema", "mode")}
-    rows = spark.read.schema(schema).options(**options).option("mode", "FAILFAST").csv(path)
+    # Parsed in full first: a bad value must not cost the table that is there.
+    rows = cut_lineage(spark.read.schema(schema).options(**options).option("mode", "FAILFAST").csv(path))
     rows.write.mode("overwrite").option("path", location).saveAsTable(f"{database}.{table}")
     return spark.table(f"{database}.{table}")
 

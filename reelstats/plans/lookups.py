@@ -90,7 +90,9 @@ def null_field_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def movies_without_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    return movies.join(ratings.select("movie_id").filter(F.col("movie_id").isNotNull()), "movie_id", "left_anti")
+    # Distinct first, so a movie with many ratings reaches the join as one row per task.
+    rated = ratings.select("movie_id").filter(F.col("movie_id").isNotNull()).distinct()
+    return movies.join(rated, "movie_id", "left_anti")
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:

@@ -119,3 +119,23 @@ def test_unparseable_values_fail_before_any_collection_is_replaced(spark, tmp_pa
     with pytest.raises(Exception, match="unparseable year"):
         loads.load_documents(movies, ratings, users, str(store))
     assert not store.exists()
+
+
+def test_failed_reload_keeps_the_old_table(spark, tmp_path):
+    good, bad = tmp_path / "good.csv", tmp_path / "bad.csv"
+    good.write_text("id,n\n1,2\n3,4\n")
+    # Deliberately corrupted for the test: "x" is no number.
+    bad.write_text("id,n\n5,x\n")
+    location = str(tmp_path / "kept_table")
+    loads.relational_load(spark, str(good), "kept_after_failure", "id INT, n INT", location)
+    with pytest.raises(Exception, match="(?i)malformed|parse"):
+        loads.relational_load(spark, str(bad), "kept_after_failure", "id INT, n INT", location)
+    assert spark.read.parquet(location).count() == 2
+
+
+def test_refusal_lists_every_key(spark):
+    keys = spark.range(50).selectExpr("id AS movie_id")
+    users = spark.range(3).selectExpr("id AS user_id")
+    with pytest.raises(loads.KeyViolation) as refused:
+        loads._refuse_if_any(loads.key_report(keys.unionByName(keys), users), "repeated")
+    assert refused.value.count == 50 and spark.read.parquet(refused.value.path).count() == 50

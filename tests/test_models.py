@@ -100,3 +100,11 @@ def test_top_unseen_equals_brute_force(spark, monkeypatch):
         for rank, (_, m) in enumerate(scored[:4], start=1):
             want[(u, rank)] = m
     assert got == want
+
+
+def test_components_follow_long_chains(spark):
+    # User i and user i + 1 share movie i, so all users hang together in one line.
+    rows = [(user, movie, 3.0) for movie in range(300) for user in (movie, movie + 1)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    got = {r.user_id: r.component for r in graph.co_rating_components(ratings).collect()}
+    assert set(got) == set(range(301)) and set(got.values()) == {0}
