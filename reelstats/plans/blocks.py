@@ -63,7 +63,7 @@ def run_document_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_path(spark, "parquet_sink")
-    files.parquet_sink(analytics.movie_stats(_t(spark, data_dir).rating_docs, _t(spark, data_dir).movie_docs), out)
+    files.parquet_sink(run_attach_metadata(spark, data_dir), out)
     return spark.read.schema(schemas.MOVIE_STATS).parquet(out)
 
 
@@ -125,13 +125,9 @@ def run_project_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- joins
 
-def _top(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rel.top_by_rating(rel.min_votes_filter(_stats(spark, data_dir), MIN_VOTES), TOP_K)
-
-
 def run_lookup_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best-rated movies, each with the array of its catalog documents."""
-    return rel.lookup_nested(_top(spark, data_dir), _t(spark, data_dir).movie_docs, "movie_id", "movie_id",
+    """Every rated movie with the array of its catalog documents."""
+    return rel.lookup_nested(_stats(spark, data_dir), _t(spark, data_dir).movie_docs, "movie_id", "movie_id",
                              "movie", ["title", "year"])
 
 
@@ -141,12 +137,12 @@ def run_unwind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rel.attach_titles(_top(spark, data_dir), _t(spark, data_dir).movie_docs).select(
+    return rel.attach_titles(_stats(spark, data_dir), _t(spark, data_dir).movie_docs).select(
         "movie_id", "title", "avg_rating", "n")
 
 
 def run_attach_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rel.attach_metadata(rel.min_votes_filter(_stats(spark, data_dir), MIN_VOTES),
+    return rel.attach_metadata(_stats(spark, data_dir),
                                _t(spark, data_dir).movie_docs).select("movie_id", "title", "year", "genres",
                                                                       "avg_rating", "n")
 
@@ -259,23 +255,21 @@ def run_assign_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _STATS = ("(SELECT movie_id, avg(rating) AS avg_rating, count(*) AS n FROM rating_docs "
           "WHERE movie_id IS NOT NULL GROUP BY movie_id)")
-_TOP = f"(SELECT * FROM {_STATS} WHERE n >= 100 ORDER BY avg_rating DESC NULLS LAST, n DESC, movie_id LIMIT 20)"
 
 CSV_SINK_SQL = "SELECT NULLIF(user_id, '') AS user_id, NULLIF(movie_id, '') AS movie_id, NULLIF(rating, '') AS rating, " \
                "NULLIF(epoch_s, '') AS epoch_s FROM rating_rows"
 DOCUMENT_OVERWRITE_SQL = "SELECT * FROM movie_docs"
 DOCUMENT_APPEND_SQL = "SELECT * FROM rating_docs"
 PARQUET_SINK_SQL = f"""
-SELECT s.movie_id, m.title, m.year, m.genres, s.avg_rating, s.n FROM {_STATS} s LEFT JOIN movie_docs m USING (movie_id)
-WHERE s.n >= 100"""
+SELECT s.movie_id, m.title, m.year, m.genres, s.avg_rating, s.n FROM {_STATS} s LEFT JOIN movie_docs m USING (movie_id)"""
 MIN_VOTES_FILTER_SQL = f"SELECT movie_id, avg_rating, n FROM {_STATS} WHERE n >= 100"
 PROJECT_NESTED_SQL = "SELECT user_id, country, preferences.genres AS genres FROM user_docs"
 LOOKUP_NESTED_SQL = f"""
 SELECT t.movie_id, t.avg_rating, t.n,
        coalesce(list({{'title': m.title, 'year': m.year}}) FILTER (WHERE m.movie_id IS NOT NULL), []) AS movie
-FROM {_TOP} t LEFT JOIN movie_docs m USING (movie_id) GROUP BY t.movie_id, t.avg_rating, t.n"""
-UNWIND_SQL = f"SELECT t.movie_id, t.avg_rating, t.n, m.title, m.year FROM {_TOP} t JOIN movie_docs m USING (movie_id)"
-ATTACH_TITLES_SQL = f"SELECT t.movie_id, m.title, t.avg_rating, t.n FROM {_TOP} t JOIN movie_docs m USING (movie_id)"
+FROM {_STATS} t LEFT JOIN movie_docs m USING (movie_id) GROUP BY t.movie_id, t.avg_rating, t.n"""
+UNWIND_SQL = f"SELECT t.movie_id, t.avg_rating, t.n, m.title, m.year FROM {_STATS} t JOIN movie_docs m USING (movie_id)"
+ATTACH_TITLES_SQL = f"SELECT t.movie_id, m.title, t.avg_rating, t.n FROM {_STATS} t JOIN movie_docs m USING (movie_id)"
 ATTACH_METADATA_SQL = PARQUET_SINK_SQL
 RATING_GENRES_SQL = """
 SELECT r.user_id, r.movie_id, g.pos, g.genre FROM rating_docs r
@@ -291,7 +285,7 @@ SELECT 'user_docs', count(*) FROM user_docs UNION ALL SELECT 'rating_docs', coun
 TOP_BY_RATING_SQL = f"SELECT * FROM {_STATS} ORDER BY avg_rating DESC NULLS LAST, n DESC, movie_id LIMIT 20"
 TOP_BY_VOTES_SQL = f"SELECT * FROM {_STATS} ORDER BY n DESC, avg_rating DESC NULLS LAST, movie_id LIMIT 20"
 SORTED_EXPORT_SQL = f"SELECT * FROM {_STATS}"
-MOVIE_STATS_SQL = PARQUET_SINK_SQL
+MOVIE_STATS_SQL = f"{PARQUET_SINK_SQL} WHERE s.n >= 100"
 EXTRACT_YEAR_SQL = """
 SELECT movie_id, title,
        TRY_CAST(NULLIF(regexp_extract(coalesce(title, ''), '\\(([0-9]{4})\\)\\s*$', 1), '') AS INT) AS year

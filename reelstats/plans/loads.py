@@ -149,6 +149,31 @@ def relational_load(spark: SparkSession, path: str, table: str, schema, location
     return spark.table(f"{database}.{table}")
 
 
+def prepared_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Typed movies, ratings and users of a folder's ``movies.csv``, ``ratings.csv`` and ``users.csv``.
+
+    Columns bind by header name. A missing file is an error, or an empty table with ``missing_ok``.
+    """
+    def rows(name: str, header: dict[str, str]) -> DataFrame:
+        return files.csv_scan(spark, f"{folder.rstrip('/')}/{name}.csv", header, missing_ok)
+
+    return (prepare.typed_movies(rows("movies", schemas.PREPARED_MOVIES_CSV_HEADER)),
+            prepare.typed_ratings(rows("ratings", schemas.RATINGS_CSV_HEADER)),
+            prepare.typed_users(rows("users", schemas.USERS_CSV_HEADER)))
+
+
+def load_prepared_folder(spark: SparkSession, folder: str, store: str, location: str) -> DataFrame:
+    """Load a folder of prepared files into the document store and the relational tables.
+
+    Returns ``store, table_name, n``: the rows read back from each. A missing
+    file leaves its document collection empty and fails the relational load.
+    """
+    documents = load_documents(*prepared_folder(spark, folder, missing_ok=True), store)
+    relational = load_relational(*prepared_folder(spark, folder), location)
+    return (documents.select(F.lit("documents").alias("store"), F.col("collection").alias("table_name"), "n")
+            .unionByName(relational.select(F.lit("relational").alias("store"), "table_name", "n")))
+
+
 def cluster_ratings(ratings: DataFrame, key: str, out: str, source: str | None = None) -> DataFrame:
     """Write a copy of the ratings laid out by ``key``, newest time first, and read it back."""
     if source is not None and out.rstrip("/") == source.rstrip("/"):

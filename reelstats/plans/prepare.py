@@ -104,7 +104,7 @@ def last_in_file_order(movies: DataFrame, order_col: str = "file_order") -> Data
             .select("movie_id", "m.title", "m.year", "m.genres"))
 
 
-def top_genres(ratings: DataFrame, movies: DataFrame, k: int = 2, genre_tiebreak: bool = True) -> DataFrame:
+def top_genres(ratings: DataFrame, movies: DataFrame, k: int = 2) -> DataFrame:
     """Each rater's k most-rated genres, highest first, as an array.
 
     Ties go to the genre seen first: the smallest (movie_id, position in the
@@ -113,10 +113,7 @@ def top_genres(ratings: DataFrame, movies: DataFrame, k: int = 2, genre_tiebreak
     one row per genre of the user, never the user's ratings.
     """
     counts = agg.user_genre_firsts(ratings, movies)
-    order = [F.col("n").desc(), F.col("first_seen").asc()]
-    if genre_tiebreak:
-        order.append(F.col("genre").asc())
-    w = Window.partitionBy("user_id").orderBy(*order)
+    w = Window.partitionBy("user_id").orderBy(F.col("n").desc(), F.col("first_seen").asc(), F.col("genre").asc())
     best = counts.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") <= k)
     return (best.groupBy("user_id")
             .agg(F.sort_array(F.collect_list(F.struct("__rank", "genre"))).alias("__ranked"))
@@ -140,7 +137,7 @@ def derive_users(ratings: DataFrame, movies: DataFrame, seed: int = DEFAULT_SEED
     """
     catalog = last_in_file_order(movies) if "file_order" in movies.columns else movies
     first = agg.user_first_seen(ratings)
-    tops = top_genres(ratings, catalog, 2, genre_tiebreak=True)
+    tops = top_genres(ratings, catalog)
     genres = F.coalesce(F.col("genres"), F.array().cast(schemas.GENRES))
     return (first.join(tops, "user_id", "left")
             .select("user_id",
@@ -160,53 +157,61 @@ def users_csv_rows(users: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- strict typing
 
-def _strict_int(c: str, what: str, kind: str = "bigint", empty_is_null: bool = True) -> Column:
-    raw = F.col(c)
-    parsed = C.parse_integer(raw).cast(kind) if kind != "bigint" else C.parse_integer(raw)
+# A typed column and the text of its error, null where the value is fine.
+Checked = tuple[Column, Column]
+
+
+def _check(raw: Column, parsed: Column, what: str, required: bool) -> Checked:
+    text = F.coalesce(raw, F.lit(""))
+    bad = parsed.isNull() if required else parsed.isNull() & (text != F.lit(""))
+    return parsed, F.when(bad, F.concat(F.lit(f"unparseable {what}: "), text))
+
+
+def _strict_int(c: str, what: str, kind: str = "bigint", required: bool = False) -> Checked:
+    parsed = C.parse_integer(F.col(c))
     if kind == "int":
-        parsed = F.when(C.parse_integer(raw).between(-2**31, 2**31 - 1), parsed)
-    bad = raw.isNotNull() & parsed.isNull()
-    if empty_is_null:
-        bad = bad & (raw != F.lit(""))
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {what}: "), raw))).otherwise(parsed)
+        parsed = F.when(parsed.between(-2**31, 2**31 - 1), parsed.cast("int"))
+    return _check(F.col(c), parsed, what, required)
 
 
-def _strict_double(c: str, what: str) -> Column:
-    raw = F.col(c)
-    parsed = C.parse_decimal(raw)
-    bad = raw.isNotNull() & (raw != F.lit("")) & parsed.isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {what}: "), raw))).otherwise(parsed)
+def _typed(rows: DataFrame, fields: dict[str, Column | Checked]) -> DataFrame:
+    """The fields as columns; any error fails the job, also when only other columns or a count are asked for."""
+    errors = F.coalesce(*[f[1] for f in fields.values() if isinstance(f, tuple)])
+    sound = F.when(errors.isNotNull(), F.raise_error(errors).cast("boolean")).otherwise(F.lit(True))
+    return rows.filter(sound).select([(f[0] if isinstance(f, tuple) else f).alias(name) for name, f in fields.items()])
 
 
 def typed_users(raw: DataFrame) -> DataFrame:
-    """User documents from prepared user rows; a bad id, age or date fails the job."""
-    join_date = C.parse_join_date("join_date")
-    bad_date = F.col("join_date").isNotNull() & (F.col("join_date") != F.lit("")) & join_date.isNull()
-    return raw.select(
-        _strict_int("user_id", "user_id", empty_is_null=False).alias("user_id"),
-        C.default_name("name", "user_id").alias("name"),
-        F.when(bad_date, F.raise_error(F.concat(F.lit("unparseable join_date: "), F.col("join_date"))))
-         .otherwise(join_date).alias("join_date"),
-        C.empty_to_null("country").alias("country"),
-        _strict_int("age", "age", kind="int").alias("age"),
-        F.struct(C.split_preferences("genres").alias("genres")).alias("preferences"),
-    )
+    """User documents from prepared user rows; a missing or bad id, or a bad age or date, fails the job."""
+    return _typed(raw, {
+        "user_id": _strict_int("user_id", "user_id", required=True),
+        "name": C.default_name("name", "user_id"),
+        "join_date": _check(F.col("join_date"), C.parse_join_date("join_date"), "join_date", required=False),
+        "country": C.empty_to_null("country"),
+        "age": _strict_int("age", "age", kind="int"),
+        "preferences": F.struct(C.split_preferences("genres").alias("genres")),
+    })
 
 
 def typed_movies(prepared: DataFrame) -> DataFrame:
     """Movie documents from prepared movie rows (movie_id, title, year, genres text)."""
-    return prepared.select(_strict_int("movie_id", "movie_id", empty_is_null=False).alias("movie_id"),
-                           F.coalesce(F.col("title"), F.lit("")).alias("title"),
-                           _strict_int("year", "year", kind="int").alias("year"),
-                           C.split_genres("genres").alias("genres"))
+    return _typed(prepared, {
+        "movie_id": _strict_int("movie_id", "movie_id", required=True),
+        "title": F.coalesce(F.col("title"), F.lit("")),
+        "year": _strict_int("year", "year", kind="int"),
+        "genres": C.split_genres("genres"),
+    })
 
 
 def typed_ratings(prepared: DataFrame) -> DataFrame:
-    """Rating documents from prepared rating rows; ``epoch_s`` becomes ``ts``."""
-    return prepared.select(_strict_int("user_id", "user_id", empty_is_null=False).alias("user_id"),
-                           _strict_int("movie_id", "movie_id", empty_is_null=False).alias("movie_id"),
-                           _strict_double("rating", "rating").alias("rating"),
-                           C.epoch_to_timestamp(_strict_int("epoch_s", "timestamp")).alias("ts"))
+    """Rating documents from prepared rating rows, no field of which may be missing; ``epoch_s`` becomes ``ts``."""
+    epoch, bad_epoch = _strict_int("epoch_s", "timestamp", required=True)
+    return _typed(prepared, {
+        "user_id": _strict_int("user_id", "user_id", required=True),
+        "movie_id": _strict_int("movie_id", "movie_id", required=True),
+        "rating": _check(F.col("rating"), C.parse_decimal(F.col("rating")), "rating", required=True),
+        "ts": (C.epoch_to_timestamp(epoch), bad_epoch),
+    })
 
 
 # ---------------------------------------------------------------- key checks

@@ -112,6 +112,26 @@ def movie_weekly_trend(ratings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating")))
 
 
+def weekly_movie_chart(ratings: DataFrame, movies: DataFrame, top_n: int = 20) -> DataFrame:
+    """Each week's most-rated movies with last week's rank, weeks on the chart and best rank so far.
+
+    Charts hold ``top_n`` movies a week, so the history of a movie is at most
+    one row per week. Movies without a catalog entry keep their rank but are
+    not returned.
+    """
+    order = [F.col("n").desc(), F.col("avg_rating").desc_nulls_last(), F.col("movie_id").asc()]
+    charts = rel.rank_within(movie_weekly_trend(ratings), ["week_start"], order, top_n)
+    history = Window.partitionBy("movie_id").orderBy("week_start")
+    last = F.lag(F.struct("week_start", "rank")).over(history)
+    return (charts.withColumn("last", last)
+            .withColumn("weeks_on_chart", F.row_number().over(history).cast("bigint"))
+            .withColumn("best_rank", F.min("rank").over(history))
+            .join(movies.select("movie_id", "title"), "movie_id")
+            .select("week_start", "rank", "movie_id", "title", "n", "avg_rating",
+                    F.when(F.date_add("last.week_start", 7) == F.col("week_start"), F.col("last.rank")).alias("previous_rank"),
+                    "weeks_on_chart", "best_rank"))
+
+
 def rolling_7day_movie_votes(ratings: DataFrame) -> DataFrame:
     """Votes per movie and day with trailing seven-day sums.
 
@@ -295,6 +315,11 @@ def run_movie_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_weekly_trend(_t(spark, data_dir).rating_docs)
 
 
+def run_weekly_movie_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return weekly_movie_chart(t.rating_docs, t.movie_docs)
+
+
 def run_rolling_7day_movie_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_7day_movie_votes(_t(spark, data_dir).rating_docs)
 
@@ -393,6 +418,17 @@ MOVIE_WEEKLY_TREND_SQL = """
 SELECT movie_id, CAST(date_trunc('week', ts) AS DATE) AS week_start, count(*) AS n, avg(rating) AS avg_rating
 FROM rating_docs WHERE movie_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2"""
 
+WEEKLY_MOVIE_CHART_SQL = """
+WITH w AS (SELECT movie_id, CAST(date_trunc('week', ts) AS DATE) AS week_start, count(*) AS n, avg(rating) AS avg_rating
+           FROM rating_docs WHERE movie_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY n DESC, avg_rating DESC NULLS LAST, movie_id) AS rank
+      FROM w QUALIFY rank <= 20)
+SELECT c.week_start, c.rank, c.movie_id, m.title, c.n, c.avg_rating,
+       (SELECT max(p.rank) FROM c p WHERE p.movie_id = c.movie_id AND p.week_start = c.week_start - 7) AS previous_rank,
+       (SELECT count(*) FROM c p WHERE p.movie_id = c.movie_id AND p.week_start <= c.week_start) AS weeks_on_chart,
+       (SELECT min(p.rank) FROM c p WHERE p.movie_id = c.movie_id AND p.week_start <= c.week_start) AS best_rank
+FROM c JOIN movie_docs m USING (movie_id)"""
+
 ROLLING_7DAY_MOVIE_VOTES_SQL = """
 WITH d AS (SELECT movie_id, CAST(ts AS DATE) AS day, count(*) AS n, sum(rating) AS s, count(rating) AS c
            FROM rating_docs WHERE movie_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2)

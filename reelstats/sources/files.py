@@ -103,7 +103,3 @@ def clustered_write(ratings: DataFrame, key: str, path: str, partitions: int | N
     laid_out = (ratings.repartitionByRange(n, F.col(key).asc_nulls_last(), F.col("ts").desc_nulls_last())
                 .sortWithinPartitions(F.col(key).asc_nulls_last(), F.col("ts").desc_nulls_last()))
     laid_out.write.mode("overwrite").parquet(path)
-
-
-def relational_table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)

@@ -255,18 +255,21 @@ def streaming_user_sessions(spark: SparkSession, source: str, root: str, gap: st
     return spark.read.schema(_SESSIONS_OUT).parquet(f"{root}/sessions")
 
 
-def streaming_dedup_ratings(spark: SparkSession, source: str, root: str, lateness: str = "1 day",
+def streaming_dedup_ratings(spark: SparkSession, source: str, root: str, lateness: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pass each distinct rating document on once.
+    """Pass each distinct rating document on once, in whatever order files arrive.
 
-    Copies of a document share its ``loaded_at``, and the stream arrives in
-    ``loaded_at`` order, so the dedup state is keyed with the load time under a
-    watermark and evicted once the stream has moved ``lateness`` past it.
+    The state holds every distinct document, spread over the shuffle partitions.
+    Where files are known to arrive in ``loaded_at`` order, ``lateness`` bounds
+    it: documents are forgotten once the stream has moved that far past their
+    load time, and rows that arrive later than that are lost.
     """
-    rows = rating_stream(spark, source, max_files_per_trigger).withColumn("__load", instant("loaded_at"))
-    distinct = (rows.withWatermark("__load", lateness)
-                .dropDuplicates(["user_id", "movie_id", "rating", "ts", "loaded_at", "__load"])
-                .select(*lookups.RATING_COLUMNS))
+    rows = rating_stream(spark, source, max_files_per_trigger)
+    keys = list(lookups.RATING_COLUMNS)
+    if lateness is not None:
+        rows = rows.withColumn("__load", instant("loaded_at")).withWatermark("__load", lateness)
+        keys.append("__load")
+    distinct = rows.dropDuplicates(keys).select(*lookups.RATING_COLUMNS)
     query = (distinct.writeStream.outputMode("append").format("parquet")
              .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/distinct")
              .trigger(availableNow=True).start())

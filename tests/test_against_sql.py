@@ -2,7 +2,8 @@
 
 import pytest
 
-from reelstats.plans import analytics, benchmarks, estimates, incremental, loads, lookups, prepare, reports, similarity
+from reelstats.plans import (analytics, benchmarks, estimates, incremental, loads, lookups, prepare, reports, similarity,
+                             upkeep)
 from reelstats.streaming import jobs as streaming
 from tests.oracle import assert_same, rows_of_duck, rows_of_spark, duck
 
@@ -35,6 +36,9 @@ CASES = {
     "decade_stats": (reports.run_decade_stats, reports.DECADE_STATS_SQL),
     "daily_rating_counts": (reports.run_daily_rating_counts, reports.DAILY_RATING_COUNTS_SQL),
     "movie_weekly_trend": (reports.run_movie_weekly_trend, reports.MOVIE_WEEKLY_TREND_SQL),
+    "weekly_movie_chart": (reports.run_weekly_movie_chart, reports.WEEKLY_MOVIE_CHART_SQL),
+    "merge_duplicate_movies": (upkeep.run_merge_duplicate_movies, upkeep.MERGE_DUPLICATE_MOVIES_SQL),
+    "refresh_user_profiles": (upkeep.run_refresh_user_profiles, upkeep.REFRESH_USER_PROFILES_SQL),
     "rolling_7day_movie_votes": (reports.run_rolling_7day_movie_votes, reports.ROLLING_7DAY_MOVIE_VOTES_SQL),
     "rating_distribution": (reports.run_rating_distribution, reports.RATING_DISTRIBUTION_SQL),
     "late_arrivals": (reports.run_late_arrivals, reports.LATE_ARRIVALS_SQL),

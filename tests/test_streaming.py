@@ -80,6 +80,14 @@ def test_dedup_emits_each_document_once_across_restarts(spark, landing):
     same(out, batch_rows(spark).distinct())
 
 
+def test_dedup_keeps_rows_of_files_that_arrive_out_of_order(spark, landing):
+    folder, root = landing
+    for p in reversed(chunks()):
+        land(spark, folder, p)
+        out = jobs.streaming_dedup_ratings(spark, folder, root)
+    same(out, batch_rows(spark).distinct())
+
+
 def test_orphan_alerts(spark, landing):
     folder, root = landing
     for p in chunks():
