@@ -40,6 +40,8 @@ MIN_LINE = 10
 SLOTS = 4
 KICKS = 500
 SHARD_KEYS = 500_000
+# A key with more than this share of all entries is frequent; there are at most 1 / FREQUENT of them.
+FREQUENT = 0.001
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -213,9 +215,15 @@ def line_entries(docs: DataFrame) -> DataFrame:
 def mark_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``dropped_keys``: the keys whose lines another document keeps."""
     entries = cut_lineage(line_entries(docs))
-    index = LineIndex.empty(docs, max(1, -(-entries.count() // SHARD_KEYS)))
-    _, shared = index.insert(entries)
-    dropped = (entries.join(shared, "key").filter(F.col("doc_id") != F.col("keeper"))
+    n = entries.count()
+    index = LineIndex.empty(docs, max(1, -(-n // SHARD_KEYS)))
+    shared = cut_lineage(index.insert(entries)[1])
+    # Entries of frequent keys stay where they are; only the others are dealt by key.
+    frequent = F.broadcast(shared.filter(F.col("refs") > FREQUENT * n).select("key", F.col("keeper").alias("frequent")))
+    marked = entries.join(frequent, "key", "left")
+    held = (marked.filter(F.col("frequent").isNotNull()).withColumnRenamed("frequent", "keeper")
+            .unionByName(marked.filter(F.col("frequent").isNull()).drop("frequent").join(shared.drop("refs"), "key")))
+    dropped = (held.filter(F.col("doc_id") != F.col("keeper"))
                .groupBy("doc_id").agg(F.collect_set("key").alias("dropped_keys")))
     return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left")
 
