@@ -139,3 +139,16 @@ def test_refusal_lists_every_key(spark):
     with pytest.raises(loads.KeyViolation) as refused:
         loads._refuse_if_any(loads.key_report(keys.unionByName(keys), users), "repeated")
     assert refused.value.count == 50 and spark.read.parquet(refused.value.path).count() == 50
+
+
+def test_folder_without_users_fills_the_documents_and_fails_the_tables(spark, tmp_path):
+    # Made-up prepared files; the columns of the ratings are not in the usual order.
+    (tmp_path / "movies.csv").write_text('movieId,title,year,genres\n1,"One, ""Two""\nThree",2001,Drama|War\n')
+    (tmp_path / "ratings.csv").write_text("rating,userId,timestamp,movieId\n4.5,7,1700000000,1\n")
+    store = str(tmp_path / "store")
+    with pytest.raises(FileNotFoundError):
+        loads.load_prepared_folder(spark, str(tmp_path), store, str(tmp_path / "tables"))
+    assert spark.read.parquet(f"{store}/movies").first()["title"] == 'One, "Two"\nThree'
+    rating = spark.read.parquet(f"{store}/ratings").first()
+    assert (rating["user_id"], rating["movie_id"], rating["rating"]) == (7, 1, 4.5)
+    assert spark.read.parquet(f"{store}/users").count() == 0

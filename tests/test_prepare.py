@@ -174,3 +174,10 @@ def test_history_forms_agree_without_orphans(ratings, movies):
         first = [tuple(r) for r in analytics.user_history(known, movies, limit, limit_first=True).collect()]
         joined = [tuple(r) for r in analytics.user_history(known, movies, limit, limit_first=False).collect()]
         assert first == joined
+
+
+@pytest.mark.parametrize("row", [("", "1", "4.0", "5"), (None, "1", "4.0", "5"), ("1", "1", "", "5"), ("1", "1", "4.0", "x")])
+def test_strict_ratings_fail_a_bare_count(spark, row):
+    rows = spark.createDataFrame([row], "user_id string, movie_id string, rating string, epoch_s string")
+    with pytest.raises(Exception, match="unparseable"):
+        prepare.typed_ratings(rows).count()
