@@ -3,8 +3,14 @@
 A document is compared with the reference of its language: how its characters
 divide into classes, and how often it uses the language's most common short
 words. The distance is the Jensen-Shannon distance (square root of the
-divergence in bits, 0 to 1). Reversed, encoded, shouted or table-like text
-differs from running text in one of the two histograms.
+divergence in bits, 0 to 1). Encoded, shouted or table-like text differs from
+running text in one of the two histograms.
+
+Common words are a fixed part of a language, so a text without any of them has
+a certain word distance, often well below that of a text that overuses them.
+A text whose distance is nearer to that than to what chance alone gives a text
+of its length lacks the language's words: it is reversed, gibberish or in
+another language.
 
 References are learned from the corpus itself. One pass over the texts keeps a
 few counts per document; references and verdicts are then worked out from that
@@ -17,6 +23,8 @@ are not compared at all. Repeated rows are judged each on its own.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,14 +161,25 @@ def _sum(array: Column) -> Column:
     return F.aggregate(array, F.lit(0.0), lambda total, x: total + x)
 
 
+def _lacks_words(words: Column) -> Column:
+    """Whether ``word_distance`` is nearer to that of a text without any common word than to chance.
+
+    Chance adds about 1 / (8 ln 2) to the divergence for each bin and word drawn.
+    """
+    without = F.col("expected") / 2 + _term(F.lit(1.0), 1 - F.col("expected"))
+    chance = (F.size("ref_words") + 1) / (8 * math.log(2) * words)
+    return (F.col("seen") < F.col("expected")) & (2 * F.pow("word_distance", F.lit(2)) > without + chance)
+
+
 def judge_documents(docs: DataFrame, max_class_distance: float = 0.3, max_word_distance: float = 0.45,
                     min_chars: int = 200, min_words: int = 50) -> DataFrame:
     """Base counts, distances to the language reference and the verdict per document.
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words repeat in
     8-word windows. Otherwise a document is kept unless a distance exceeds its
-    maximum; the class distance needs ``min_chars`` characters and the word
-    distance ``min_words`` words, and is null below that.
+    maximum or the language's common words are missing; the class distance needs
+    ``min_chars`` characters and the word distance ``min_words`` words, and is
+    null below that.
     """
     profile = cut_lineage(document_profile(docs))
     refs = cut_lineage(language_references(profile))
@@ -182,7 +201,8 @@ def judge_documents(docs: DataFrame, max_class_distance: float = 0.3, max_word_d
                   matched + F.col("expected") / 2 + _term(1 - F.col("seen"), 1 - F.col("expected")))))
               .withColumn("base_failed", (words < 20) | (100 * F.col("n_repeat_words") > 30 * words)))
     near = ((F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance)
-            & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance))
+            & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)
+            & ~F.coalesce(_lacks_words(words), F.lit(False)))
     return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & near).alias("kept"),
                          "class_distance", "word_distance")

@@ -52,6 +52,20 @@ def test_quality_counts(docs, none):
     assert quality_rules.judge_documents(none).count() == 0
 
 
+def test_texts_without_the_words_of_their_language_are_dropped(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    labels = spark.read.parquet(f"{small}/labels.parquet")
+    good = docs.join(labels.filter("quality = 1"), "doc_id").select(docs.columns)
+    # Corrupted on purpose: reversed texts, and English ones that claim to be German.
+    turned = good.limit(12).selectExpr("doc_id + 1000000 as doc_id", "reverse(text) as text", "lang", "source", "n_chars")
+    foreign = good.filter("lang = 'en'").limit(8).selectExpr("doc_id + 2000000 as doc_id", "text", "'de' as lang", "source", "n_chars")
+    rows = quality_rules.judge_documents(docs.unionByName(turned).unionByName(foreign)).filter("n_words >= 50").collect()
+    changed = [r for r in rows if r.doc_id >= 1000000]
+    sound = {r.doc_id for r in good.select("doc_id").collect()}
+    assert {r.doc_id // 1000000 for r in changed} == {1, 2} and not any(r.kept for r in changed)
+    assert all(r.kept for r in rows if r.doc_id in sound)
+
+
 def test_simhash_links_equal_brute_force():
     random.seed(5)
     near = [random.getrandbits(64)]
