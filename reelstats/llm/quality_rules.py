@@ -16,9 +16,11 @@ References are learned from the corpus itself. One pass over the texts keeps a
 few counts per document; references and verdicts are then worked out from that
 small table. Everything is DataFrame expressions; no text is shuffled.
 
-Defined cases: a null text counts as empty; a document with a null or rare
-language is compared with the reference of the whole corpus; short documents
-are not compared at all. Repeated rows are judged each on its own.
+Defined cases: a null text counts as empty; short documents are not compared at
+all. A document whose language is null, or has too little text for a reference,
+is compared with the nearest of all references. Its script may be unlike theirs,
+so letters outside ASCII then count as lower-case ones, and missing common words
+say nothing. Repeated rows are judged each on its own.
 """
 
 from __future__ import annotations
@@ -40,9 +42,11 @@ CLASSES = ("lower", "upper", "digit", "space", "punctuation", "other")
 # Common words are looked for among words of at most this many code points.
 SHORT_WORD = 4
 COMMON_WORDS = 32
-# A language gets its own reference from this share of the documents on, so
-# there are at most 1 / MIN_LANG_SHARE references to broadcast.
-MIN_LANG_SHARE = 0.001
+# A language gets its own reference from this many documents and words on,
+# however large the corpus is.
+MIN_LANG_DOCS = 10
+MIN_LANG_WORDS = 2000
+# The only reference when no language has enough text for one.
 CORPUS = "*"
 
 
@@ -117,26 +121,24 @@ def document_profile(docs: DataFrame) -> DataFrame:
             (F.coalesce(F.get("runs", i + 1), F.size("short")) - start).cast("long").alias("n"))).alias("short_words"))
 
 
-def language_references(profile: DataFrame, common_words: int = COMMON_WORDS,
-                        min_share: float = MIN_LANG_SHARE) -> DataFrame:
-    """Class shares and common-word shares per language and for the whole corpus.
+def language_references(profile: DataFrame, common_words: int = COMMON_WORDS, min_docs: int = MIN_LANG_DOCS,
+                        min_words: int = MIN_LANG_WORDS) -> DataFrame:
+    """Class shares and common-word shares of each language with enough text.
 
     Columns: ref_lang, ref_classes (array of shares in the order of CLASSES),
-    ref_words (word to share of all words). At most 1 / min_share + 1 rows.
+    ref_words (word to share of all words). Without any such language there is
+    one row for the whole corpus.
     """
-    total = profile.select(F.count(F.lit(1)).alias("n_docs"))
-    per_lang = (profile.groupBy("lang").agg(
+    per_lang = cut_lineage(profile.groupBy("lang").agg(
         F.count(F.lit(1)).alias("docs"), F.sum("n_words").alias("words"),
         *[F.sum(F.col("classes")[i]).alias(c) for i, c in enumerate(CLASSES)]))
-    n_docs = total.first()["n_docs"]
-    sums = [F.sum(c).alias(c) for c in ("docs", "words", *CLASSES)]
-    own = per_lang.filter(F.col("lang").isNotNull() & (F.col("docs") >= min_share * n_docs))
-    totals = (own.withColumnRenamed("lang", "ref_lang")
-              .unionByName(per_lang.agg(*sums).withColumn("ref_lang", F.lit(CORPUS))))
-    counts = (profile.select("lang", F.explode("short_words").alias("s"))
-              .groupBy("lang", "s.word").agg(F.sum("s.n").alias("n")))
-    counts = (counts.withColumnRenamed("lang", "ref_lang").filter(F.col("ref_lang").isNotNull())
-              .unionByName(counts.groupBy("word").agg(F.sum("n").alias("n")).withColumn("ref_lang", F.lit(CORPUS))))
+    own = per_lang.filter(F.col("lang").isNotNull() & (F.col("docs") >= min_docs) & (F.col("words") >= min_words))
+    if own.isEmpty():
+        profile, own = profile.withColumn("lang", F.lit(CORPUS)), per_lang.withColumn("lang", F.lit(CORPUS))
+    totals = own.groupBy(F.col("lang").alias("ref_lang")).agg(*[F.sum(c).alias(c) for c in ("words", *CLASSES)])
+    counts = (profile.select(F.col("lang").alias("ref_lang"), F.explode("short_words").alias("s"))
+              .filter(F.col("ref_lang").isNotNull())
+              .groupBy("ref_lang", "s.word").agg(F.sum("s.n").alias("n")))
     top = counts.groupBy("ref_lang").agg(
         F.slice(F.sort_array(F.collect_list(F.struct("n", "word")), asc=False), 1, common_words).alias("top"))
     chars = F.greatest(sum(F.col(c) for c in CLASSES), F.lit(1))
@@ -161,13 +163,34 @@ def _sum(array: Column) -> Column:
     return F.aggregate(array, F.lit(0.0), lambda total, x: total + x)
 
 
-def _lacks_words(words: Column) -> Column:
+def _one_script(classes: Column) -> Column:
+    """Class counts or shares with the characters outside ASCII added to the lower-case letters."""
+    last = len(CLASSES) - 1
+    return F.array(classes[0] + classes[last], *[classes[i] for i in range(1, last)])
+
+
+def _compare(pairs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
+    """Adds both distances between a document and the reference in its row; null for short documents."""
+    words = F.col("n_words")
+    class_divergence = _sum(F.zip_with(F.transform("classes", lambda n: n / F.col("n_all")), "ref_classes", _term))
+    matched = _sum(F.transform("common", lambda s: _term(s["n"] / words, F.col("ref_words")[s["word"]])
+                               - F.col("ref_words")[s["word"]] / 2))
+    return (pairs.withColumn("common", F.filter("short_words", lambda s: F.map_contains_key("ref_words", s["word"])))
+            .withColumn("n_all", _sum(F.transform("classes", lambda n: n.cast("double"))))
+            .withColumn("seen", _sum(F.transform("common", lambda s: s["n"] / words)))
+            .withColumn("expected", _sum(F.map_values("ref_words")))
+            .withColumn("class_distance", F.when(F.col("n_all") >= min_chars, _distance(class_divergence)))
+            .withColumn("word_distance", F.when(words >= min_words, _distance(
+                matched + F.col("expected") / 2 + _term(1 - F.col("seen"), 1 - F.col("expected"))))))
+
+
+def _lacks_words() -> Column:
     """Whether ``word_distance`` is nearer to that of a text without any common word than to chance.
 
     Chance adds about 1 / (8 ln 2) to the divergence for each bin and word drawn.
     """
     without = F.col("expected") / 2 + _term(F.lit(1.0), 1 - F.col("expected"))
-    chance = (F.size("ref_words") + 1) / (8 * math.log(2) * words)
+    chance = (F.size("ref_words") + 1) / (8 * math.log(2) * F.col("n_words"))
     return (F.col("seen") < F.col("expected")) & (2 * F.pow("word_distance", F.lit(2)) > without + chance)
 
 
@@ -181,30 +204,25 @@ def judge_documents(docs: DataFrame, max_class_distance: float = 0.3, max_word_d
     ``min_chars`` characters and the word distance ``min_words`` words, and is
     null below that.
     """
-    profile = cut_lineage(document_profile(docs))
-    refs = cut_lineage(language_references(profile))
-    known = [r["ref_lang"] for r in refs.select("ref_lang").collect()]
-    ref_lang = F.when(F.col("lang").isin(known), F.col("lang")).otherwise(F.lit(CORPUS))
-    joined = (profile.withColumn("ref_lang", ref_lang).join(F.broadcast(refs), "ref_lang", "left")
-              .withColumn("common", F.filter("short_words", lambda s: F.map_contains_key("ref_words", s["word"]))))
-    chars = _sum(F.transform("classes", lambda n: n.cast("double")))
-    class_divergence = _sum(F.zip_with(F.transform("classes", lambda n: n / F.col("n_all")), "ref_classes", _term))
-    words = F.col("n_words")
-    seen = _sum(F.transform("common", lambda s: s["n"] / words))
-    expected = _sum(F.map_values("ref_words"))
-    matched = _sum(F.transform("common", lambda s: _term(s["n"] / words, F.col("ref_words")[s["word"]])
-                               - F.col("ref_words")[s["word"]] / 2))
-    scored = (joined.withColumn("n_all", chars)
-              .withColumn("seen", seen).withColumn("expected", expected)
-              .withColumn("class_distance", F.when(F.col("n_all") >= min_chars, _distance(class_divergence)))
-              .withColumn("word_distance", F.when(words >= min_words, _distance(
-                  matched + F.col("expected") / 2 + _term(1 - F.col("seen"), 1 - F.col("expected")))))
-              .withColumn("base_failed", (words < 20) | (100 * F.col("n_repeat_words") > 30 * words)))
+    profile = cut_lineage(document_profile(docs)).withColumn("row", F.monotonically_increasing_id())
+    refs = F.broadcast(cut_lineage(language_references(profile)))
+    own = F.col("lang") == F.col("ref_lang")
+    too_far = F.col("word_distance") > max_word_distance
+    judged = _compare(profile.join(refs, own), min_chars, min_words).withColumn("odd_words", too_far | _lacks_words())
+    other = profile.join(refs, own, "left_anti").crossJoin(refs)
+    for classes in ("classes", "ref_classes"):
+        other = other.withColumn(classes, _one_script(F.col(classes)))
+    counts = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    distances = ("class_distance", "word_distance", "odd_words")
+    nearest = (_compare(other, min_chars, min_words)
+               .withColumn("odd_words", too_far & (F.col("seen") > F.col("expected")))
+               .groupBy("row", *counts).agg(*[F.min(d).alias(d) for d in distances]))
+    columns = [*counts, *distances]
+    scored = judged.select(columns).unionByName(nearest.select(columns)).withColumn(
+        "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     near = ((F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance)
-            & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)
-            & ~F.coalesce(_lacks_words(words), F.lit(False)))
-    return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", (~F.col("base_failed") & near).alias("kept"),
+            & ~F.coalesce("odd_words", F.lit(False)))
+    return scored.select(*counts, "base_failed", (~F.col("base_failed") & near).alias("kept"),
                          "class_distance", "word_distance")
 
 

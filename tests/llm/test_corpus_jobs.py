@@ -66,6 +66,23 @@ def test_texts_without_the_words_of_their_language_are_dropped(spark, small):
     assert all(r.kept for r in rows if r.doc_id in sound)
 
 
+def test_rare_languages_are_not_held_against_the_majority(spark):
+    # Made-up Russian and Greek sentences in random order.
+    russian = "в лесу и на реке было тихо а он не знал что это за город и как туда идти по старой дороге".split()
+    greek = "το ποτάμι και το δάσος ήταν ήσυχα αλλά δεν ήξερε πού είναι η πόλη με τον παλιό δρόμο".split()
+
+    def mixed(words, seed):
+        return " ".join(random.Random(seed).choices(words, k=150))
+
+    english = [mixed(WORDS, i) for i in range(100)]
+    rows = ([(i, english[i % 100], "en") for i in range(15000)] + [(i, mixed(russian, i), "ru") for i in range(15000, 15014)]
+            + [(15014, mixed(russian, 1), None), (15015, mixed(greek, 1), "el"), (15016, english[1], None),
+               (15017, english[2].upper(), None), (15018, mixed(russian, 2)[::-1], "ru")])
+    docs = spark.createDataFrame([(i, t, lang, "s", len(t)) for i, t, lang in rows], SCHEMA)
+    got = {r.doc_id: r.kept for r in quality_rules.judge_documents(docs).filter("doc_id >= 14990").collect()}
+    assert len(got) == 29 and {i for i, kept in got.items() if not kept} == {15017, 15018}
+
+
 def test_simhash_links_equal_brute_force():
     random.seed(5)
     near = [random.getrandbits(64)]
