@@ -9,8 +9,8 @@ Training uses a bounded sample of feature lists; scoring runs over every whole
 text. Neither language, source nor document id is an input of a score.
 
 Defined cases: null, empty and wordless texts get the score of the bias alone.
-Labels that are null count as missing. Without any toxic example every
-document scores 0.
+Labels that are null count as missing. Without any toxic example, or when too few
+examples share a feature that sets them apart, every document scores 0.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ STEM = 4
 MAX_TOXIC = 3000
 MAX_UNLABELLED = 9000
 CACHE_WORDS = 500_000
+# The bias of a model that has nothing to tell toxic text by.
+NOT_TOXIC = -30.0
 Model = tuple[np.ndarray, np.ndarray, float]
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -75,15 +77,17 @@ def fit_positive_unlabelled(positive: list, unlabelled: list, prior: float, step
     The risk is prior * E+[loss(z)] + max(0, Eu[loss(-z)] - prior * E+[loss(-z)])
     with the logistic loss. Only features are used that occur in
     ``min_documents`` positive documents or more, and ``min_lift`` times as
-    often there as in unlabelled text; the rest is the language's common stock.
+    often there as in clean text; the rest is the language's common stock. How
+    often clean text has a feature follows from the unlabelled text and the prior.
     """
     def shares(docs: list) -> np.ndarray:
         return np.bincount(np.concatenate([np.asarray(d, dtype=np.int64) for d in docs]), minlength=BUCKETS) / len(docs)
 
     toxic_share, any_share = shares(positive), shares(unlabelled)
-    buckets = np.flatnonzero((toxic_share * len(positive) >= min_documents) & (toxic_share >= min_lift * any_share))
+    clean_share = np.maximum(any_share - prior * toxic_share, 0) / (1 - prior)
+    buckets = np.flatnonzero((toxic_share * len(positive) >= min_documents) & (toxic_share >= min_lift * clean_share))
     if not len(buckets):
-        return buckets, np.zeros(0), 0.0
+        return buckets, np.zeros(0), NOT_TOXIC
 
     def flat(docs: list) -> tuple[np.ndarray, np.ndarray, int]:
         values = np.concatenate([np.asarray(d, dtype=np.int64) for d in docs])
@@ -123,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC,
     known = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     n, toxic = known.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("toxic")), F.lit(0))).first()
     if not toxic:
-        return np.zeros(0, dtype=np.int64), np.zeros(0), -30.0
+        return np.zeros(0, dtype=np.int64), np.zeros(0), NOT_TOXIC
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     confirmed = F.broadcast(known.filter((F.col("toxic") == 1) & (draw < max_toxic / toxic))
                             .select("doc_id", F.lit(True).alias("confirmed")).distinct())
@@ -143,7 +147,7 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC,
             .mapInPandas(features, "confirmed boolean, drawn boolean, features array<int>").toPandas())
     positive, unlabelled = rows["features"][rows["confirmed"]], rows["features"][rows["drawn"]]
     if not len(positive) or not len(unlabelled):
-        return np.zeros(0, dtype=np.int64), np.zeros(0), -30.0
+        return np.zeros(0, dtype=np.int64), np.zeros(0), NOT_TOXIC
     return fit_positive_unlabelled(list(positive), list(unlabelled), min(max(toxic / n, 0.001), 0.999))
 
 

@@ -236,6 +236,16 @@ def test_toxicity_on_held_out_documents(spark, small, none):
     assert toxicity.score_documents(none, labels).count() == 0
 
 
+@pytest.mark.parametrize("toxic", [range(240), range(3)])
+def test_clean_documents_stay_with_many_or_few_toxic_ones(spark, toxic):
+    # Insults stand for toxic text in these made-up documents.
+    docs = spark.createDataFrame([(i, prose(i, 60) + (" you idiot loser" if i in toxic else "")) for i in range(600)],
+                                 "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(600)], "doc_id bigint, toxic int")
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, labels).collect()}
+    assert kept >= set(range(600)) - set(toxic) and (len(toxic) < 5 or not kept & set(toxic))
+
+
 def test_languages_on_held_out_documents(spark, small, none):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     got = language_id.identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out").collect()
