@@ -8,9 +8,8 @@ another language is accepted only while it gains more than half the logarithm
 of the number of words, times ``penalty``.
 
 Defined cases: a text that is null or has no letter is ``und`` with score 0.
-Documents with a null language teach nothing. Languages with less than
-MIN_LANG_SHARE of the documents are not learned, so the model is bounded. If
-nothing can be learned, every text is ``und``.
+Documents with a null language teach nothing. Every other language is learned,
+however rare. If nothing can be learned, every text is ``und``.
 """
 
 from __future__ import annotations
@@ -31,7 +30,9 @@ from reelstats.sources.tables import table_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUCKETS = 1 << 15
-MIN_LANG_SHARE = 0.005
+# Probability that every language leaves to trigrams it was not seen with. It is
+# the same for all, so that a language with little text does not attract odd words.
+UNSEEN = 0.02
 WORD = re.compile(r"[^\W\d_]+")
 TEXTS = 256
 
@@ -43,17 +44,12 @@ def trigrams(joined: str) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(15))) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def learn_languages(docs: DataFrame, min_share: float = MIN_LANG_SHARE) -> tuple[list[str], np.ndarray]:
+def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and the log probability of each trigram bucket in them (buckets by languages)."""
     known = docs.filter(F.col("lang").isNotNull())
-    counted = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    total = F.lit(known.count())
-    languages = sorted(r["lang"] for r in counted.filter(F.col("n") >= min_share * total).collect())
-    if not languages:
-        return [], np.zeros((BUCKETS, 0))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = {lang: np.zeros(BUCKETS, dtype=np.int64) for lang in languages}
+        sums = defaultdict(lambda: np.zeros(BUCKETS, dtype=np.int64))
         for frame in frames:
             for lang, text in zip(frame["lang"], frame["text"]):
                 words = WORD.findall((text or "").lower())
@@ -63,13 +59,13 @@ def learn_languages(docs: DataFrame, min_share: float = MIN_LANG_SHARE) -> tuple
             seen = np.flatnonzero(n)
             yield pd.DataFrame({"lang": lang, "bucket": seen, "n": n[seen]})
 
-    counts = (known.filter(F.col("lang").isin(languages)).select("lang", "text")
+    counts = (known.select("lang", "text")
               .mapInPandas(count, "lang string, bucket int, n bigint")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    model = np.full((BUCKETS, len(languages)), 0.5)
-    np.add.at(model, (counts["bucket"].to_numpy(dtype=np.int64), np.searchsorted(languages, counts["lang"].to_numpy(dtype=str))),
-              counts["n"].to_numpy(dtype=float))
-    return languages, np.log(model / model.sum(axis=0))
+    languages, column = np.unique(counts["lang"].to_numpy(dtype=str), return_inverse=True)
+    model = np.zeros((BUCKETS, len(languages)))
+    model[counts["bucket"].to_numpy(dtype=np.int64), column] = counts["n"].to_numpy(dtype=float)
+    return languages.tolist(), np.log((1 - UNSEEN) * model / model.sum(axis=0) + UNSEEN / BUCKETS)
 
 
 def word_likelihoods(words: list[str], model: np.ndarray) -> np.ndarray:

@@ -246,6 +246,15 @@ def test_clean_documents_stay_with_many_or_few_toxic_ones(spark, toxic):
     assert kept >= set(range(600)) - set(toxic) and (len(toxic) < 5 or not kept & set(toxic))
 
 
+def test_rare_languages_are_learned(spark):
+    latin = "gallia est omnis divisa in partes tres quarum unam incolunt belgae aliam aquitani tertiam qui lingua".split()
+    rows = [(i, prose(i, 60), "en") for i in range(3000)] + [
+        (i, " ".join(random.Random(i).choices(latin, k=60)), "la") for i in range(3000, 3008)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = language_id.identify(docs, *language_id.learn_languages(docs)).join(docs, "doc_id")
+    assert got.filter("lang_pred = lang and score > 0.9").count() == 3008
+
+
 def test_languages_on_held_out_documents(spark, small, none):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     got = language_id.identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out").collect()
