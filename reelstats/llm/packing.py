@@ -17,7 +17,9 @@ Repeated rows are packed once each.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import sys
 import zlib
 from array import array
@@ -64,10 +66,10 @@ class WordIds(dict):
 class WordTokenizer:
     """Token ids of whole texts as little-endian bytes, word by word.
 
-    ``path`` is a file of byte-level merge ranks. The vocabulary always splits
+    ``path`` is a file of byte-level merge ranks; the JSON file beside it lists the
+    added tokens, which have one id each wherever a text spells them out. The vocabulary always splits
     where a single space stands between two visible characters, so each word is
     encoded once and remembered; texts with other spacing are encoded whole.
-    Special tokens spelled out in a text are ordinary text.
     """
 
     def __init__(self, path: str):
@@ -75,11 +77,21 @@ class WordTokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known = WordIds(self._encode)
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as vocabulary:
+            added = {t["content"]: t["id"] for t in json.load(vocabulary)["added_tokens"]}
+        self.added = {content: array("I", [i]).tobytes() for content, i in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self.split = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
+        # Every other part is an added token.
+        parts = self.split(text)
+        return b"".join([self.added[p] if i % 2 else self._encode_words(p) for i, p in enumerate(parts)])
+
+    def _encode_words(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         ids = [self.known[word] for word in rest]
         if None in ids or rest and first[-1:].strip() == "":

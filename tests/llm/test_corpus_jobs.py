@@ -191,7 +191,7 @@ def test_packing_is_whole_and_gapless(docs, none):
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     ranks = os.path.join(folder, "byte_bpe_50k.tiktoken")
     words = packing.WordTokenizer(ranks)
-    for text in ["", " a", "a  b ", "a \n b", "it's　x 'll", *[t for _, t, _ in ROWS if t]]:
+    for text in ["", " a", "a  b ", "a \n b", "it's　x 'll", "one<|endoftext|>two <|endoftext|> three <|endof", "<|endoftext|>", *[t for _, t, _ in ROWS if t]]:
         assert words.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
     rows = packing.pack_documents(docs, ranks).collect()
     filled = defaultdict(list)
