@@ -5,11 +5,12 @@ Keys of at least ``MIN_LINE`` characters found in two documents or more lose
 their lines everywhere but in the document with the smallest id.
 
 The index has two parts, both dealt over shards by key. The exact reference
-table has a row per key and document. Cuckoo filters hold a 16-bit mark per
-key and tell in constant memory whether a key may be known. A new batch asks
-the filters first; only keys that may be known, or repeat within the batch, are
-looked up in the exact table. Marks and references can both be taken out
-again, so deleting documents undoes their effect on all others.
+table has a row per key and document. Each inserted batch has cuckoo filters that
+hold a 16-bit mark for every key of the batch and tell in constant memory whether
+a key may be known. A new batch asks the earlier filters first; only keys that may
+be known are looked up in the exact table. References name their batch, so
+deleting documents takes marks out of the right filter and undoes the documents'
+effect on all others.
 
 Defined cases: a null or empty text is one empty line. Rows without a doc_id
 hold no references and keep all their lines. Rows that repeat a doc_id are one
@@ -86,7 +87,7 @@ class CuckooFilter:
                 | (self.table[self._other(marks, first)] == marks[:, None]).any(axis=1))
 
     def insert(self, keys: np.ndarray) -> None:
-        """Adds distinct keys; a filter made for their number has room for them."""
+        """Adds keys, each with a mark of its own; a filter made for their number has room for them."""
         marks, buckets = self._places(keys)
         random = np.random.default_rng(len(keys))
         for _ in range(KICKS):
@@ -125,17 +126,18 @@ def _numbers(keys: pd.Series) -> np.ndarray:
 
 @dataclass
 class LineIndex:
-    """References ``shard, key, doc_id`` and filters ``shard, filter`` (one per shard and batch)."""
+    """References ``shard, batch, key, doc_id`` and filters ``shard, batch, filter``."""
 
     references: DataFrame
     filters: DataFrame
     shards: int
+    batches: int = 0
 
     @classmethod
     def empty(cls, docs: DataFrame, shards: int) -> "LineIndex":
         spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
-        return cls(spark.createDataFrame([], f"doc_id {kind}, key binary, shard int"),
-                   spark.createDataFrame([], "shard int, filter binary"), shards)
+        return cls(spark.createDataFrame([], f"doc_id {kind}, key binary, shard int, batch int"),
+                   spark.createDataFrame([], "shard int, batch int, filter binary"), shards)
 
     def insert(self, entries: DataFrame) -> tuple["LineIndex", DataFrame]:
         """The index with the entries of new documents, and the keys that they share with any document.
@@ -153,9 +155,9 @@ class LineIndex:
             known = np.zeros(len(keys), dtype=bool)
             for blob in old["filter"]:
                 known |= CuckooFilter(np.frombuffer(blob, dtype=np.uint16).reshape(-1, SLOTS)).contains(keys)
-            fresh = np.unique(keys[~known])
-            added = CuckooFilter.for_keys(len(fresh))
-            added.insert(fresh)
+            # Keys that look known go in as well: the earlier filters may err.
+            added = CuckooFilter.for_keys(len(keys))
+            added.insert(keys)
             # Lines that one document alone holds need no exact look-up.
             out = new[known | (new["refs"].to_numpy() > 1)].assign(known=known[known | (new["refs"].to_numpy() > 1)])
             blob = pd.DataFrame({"shard": new["shard"][:1], "filter": [added.table.tobytes()] * len(new[:1])})
@@ -166,35 +168,35 @@ class LineIndex:
                              .applyInPandas(probe, f"shard int, key binary, refs bigint, keeper {kind}, "
                                                    "known boolean, filter binary"))
         suspects = probed.filter(F.col("key").isNotNull())
-        earlier = (self.references.join(suspects.filter("known").select("key"), "key")
-                   .groupBy("key").agg(F.count(F.lit(1)).alias("refs"), F.min("doc_id").alias("keeper")))
+        # Counted before the join, so a frequent line's references do not meet in one task.
+        earlier = (self.references.groupBy("key").agg(F.count(F.lit(1)).alias("refs"), F.min("doc_id").alias("keeper"))
+                   .join(suspects.filter("known").select("key"), "key"))
         shared = (suspects.select("key", "refs", "keeper").unionByName(earlier)
                   .groupBy("key").agg(F.sum("refs").alias("refs"), F.min("keeper").alias("keeper"))
                   .filter(F.col("refs") > 1))
-        index = LineIndex(self.references.unionByName(entries.withColumn("shard", shard)),
-                          self.filters.unionByName(probed.filter(F.col("filter").isNotNull()).select("shard", "filter")),
-                          self.shards)
+        number = F.lit(self.batches).alias("batch")
+        filters = probed.filter(F.col("filter").isNotNull()).select("shard", number, "filter")
+        index = LineIndex(self.references.unionByName(entries.select("*", shard.alias("shard"), number)),
+                          self.filters.unionByName(filters), self.shards, self.batches + 1)
         return index, shared
 
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
         """The index as if the documents had never been inserted."""
         kept = cut_lineage(self.references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti"))
-        gone = (self.references.select("shard", "key").distinct()
-                .join(kept.select("key").distinct(), "key", "left_anti"))
+        gone = (self.references.select("shard", "batch", "key").distinct()
+                .join(kept.select("batch", "key").distinct(), ["batch", "key"], "left_anti"))
 
         def forget(keys: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
-            left, out = np.unique(_numbers(keys["key"])), []
+            out = []
             for blob in old["filter"]:
                 held = CuckooFilter(np.frombuffer(blob, dtype=np.uint16).reshape(-1, SLOTS).copy())
-                found = held.contains(left)
-                held.remove(left[found])
-                left = left[~found]
+                held.remove(_numbers(keys["key"]))
                 out.append(held.table.tobytes())
-            return pd.DataFrame({"shard": old["shard"], "filter": out})
+            return old[["shard", "batch"]].assign(filter=out)
 
-        filters = cut_lineage(gone.groupBy("shard").cogroup(self.filters.groupBy("shard"))
-                              .applyInPandas(forget, "shard int, filter binary"))
-        return LineIndex(kept.select(self.references.columns), filters, self.shards)
+        filters = cut_lineage(gone.groupBy("shard", "batch").cogroup(self.filters.groupBy("shard", "batch"))
+                              .applyInPandas(forget, "shard int, batch int, filter binary"))
+        return LineIndex(kept.select(self.references.columns), filters, self.shards, self.batches)
 
 
 def line_entries(docs: DataFrame) -> DataFrame:
@@ -217,7 +219,13 @@ def mark_repeated_lines(docs: DataFrame) -> DataFrame:
     entries = cut_lineage(line_entries(docs))
     n = entries.count()
     index = LineIndex.empty(docs, max(1, -(-n // SHARD_KEYS)))
-    shared = cut_lineage(index.insert(entries)[1])
+    # Two batches, so that the filters spare the second one most exact look-ups.
+    first = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    index, early = index.insert(entries.filter(first))
+    _, late = index.insert(entries.filter(~first))
+    # The second batch counts the references of both for the keys that it holds.
+    shared = cut_lineage(early.unionByName(late).groupBy("key")
+                         .agg(F.max("refs").alias("refs"), F.min("keeper").alias("keeper")))
     # Entries of frequent keys stay where they are; only the others are dealt by key.
     frequent = F.broadcast(shared.filter(F.col("refs") > FREQUENT * n).select("key", F.col("keeper").alias("frequent")))
     marked = entries.join(frequent, "key", "left")

@@ -141,6 +141,24 @@ def test_line_index_forgets_deleted_documents(docs):
     assert key not in {bytes(r.key) for r in shared.collect()}
 
 
+def test_line_index_keeps_keys_that_an_earlier_filter_mistakes(spark):
+    # Two lines with the same odd mark are one to a filter of two buckets.
+    seen = {}
+    for line in (f"made-up line {i}" for i in range(100_000)):
+        mark = int.from_bytes(line_dedup.line_key(line.encode())[6:8], "little")
+        if mark % 2 and mark in seen:
+            break
+        seen[mark] = line
+    docs = spark.createDataFrame([(1, seen[mark]), (2, line), (3, line)], "doc_id bigint, text string")
+    entries = line_dedup.line_entries(docs).cache()
+    index = line_dedup.LineIndex.empty(docs, 1)
+    for i in (1, 2):
+        index, shared = index.insert(entries.filter(f"doc_id = {i}"))
+        assert shared.isEmpty()
+    _, shared = index.delete(docs.filter("doc_id = 1")).insert(entries.filter("doc_id = 3"))
+    assert [(r.refs, r.keeper) for r in shared.collect()] == [(2, 2)]
+
+
 def test_cuckoo_filter():
     keys = np.random.default_rng(1).integers(0, 2**63, 20000, dtype=np.uint64)
     held = line_dedup.CuckooFilter.for_keys(10000)
