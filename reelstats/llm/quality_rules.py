@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.session import cut_lineage
@@ -139,8 +139,10 @@ def language_references(profile: DataFrame, common_words: int = COMMON_WORDS, mi
     counts = (profile.select(F.col("lang").alias("ref_lang"), F.explode("short_words").alias("s"))
               .filter(F.col("ref_lang").isNotNull())
               .groupBy("ref_lang", "s.word").agg(F.sum("s.n").alias("n")))
-    top = counts.groupBy("ref_lang").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("n", "word")), asc=False), 1, common_words).alias("top"))
+    # Spark cuts each language to its first ranks within every task, before the shuffle.
+    by_count = Window.partitionBy("ref_lang").orderBy(F.desc("n"), F.desc("word"))
+    top = (counts.withColumn("rank", F.row_number().over(by_count)).filter(F.col("rank") <= common_words)
+           .groupBy("ref_lang").agg(F.sort_array(F.collect_list(F.struct("n", "word")), asc=False).alias("top")))
     chars = F.greatest(sum(F.col(c) for c in CLASSES), F.lit(1))
     return totals.join(top, "ref_lang", "left").select(
         "ref_lang", F.array(*[F.col(c) / chars for c in CLASSES]).alias("ref_classes"),

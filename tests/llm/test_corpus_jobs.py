@@ -83,6 +83,16 @@ def test_rare_languages_are_not_held_against_the_majority(spark):
     assert len(got) == 29 and {i for i, kept in got.items() if not kept} == {15017, 15018}
 
 
+def test_common_words_are_ranked_before_the_shuffle(docs, capsys):
+    profile = quality_rules.document_profile(docs).localCheckpoint()
+    references = quality_rules.language_references(profile, common_words=3)
+    references.explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out
+    words = Counter(w.lower() for _, t, lang in ROWS if lang == "en" for w in (t or "").split() if len(w) <= 4)
+    most = sorted(words.items(), key=lambda item: (item[1], item[0]))[-3:]
+    assert set(references.first().ref_words) == {w for w, _ in most}
+
+
 def test_simhash_links_equal_brute_force():
     random.seed(5)
     near = [random.getrandbits(64)]
