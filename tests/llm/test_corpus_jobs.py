@@ -240,6 +240,22 @@ def test_licenses(docs, none):
     assert license_scan.scan_licenses(none).count() == 0
 
 
+def test_license_wordings_and_versions(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or (at your option)")
+    notices = [("MIT", "Licensed under the MIT License."), ("ISC", "Released under the ISC License"),
+               ("Unlicense", "This is free and unencumbered software released into the public domain."),
+               ("GPL-2.0", gnu.format("General", "2")), ("GPL-3.0", gnu.format("General", "3")),
+               ("LGPL-2.1", gnu.format("Lesser General", "2.1")), ("AGPL-3.0", gnu.format("Affero General", "3")),
+               ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
+               ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+               ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.")]
+    docs = spark.createDataFrame([(i, f"{prose(i, 40)}\n{t}\n{prose(-i, 40)}") for i, (_, t) in enumerate(notices)],
+                                 "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
 def test_url_rules_and_mined_rules(spark):
     urls = ["http://A.Example.net/en/1", "http://x.net/a?b#c", "http://example.com/de/", "http://q.org/fr/x", None, "none",
             "http://x.net"]
