@@ -134,8 +134,9 @@ def scan_licenses(docs: DataFrame, templates: tuple = TEMPLATES, min_containment
         "doc_id", "at.window", "at.start", F.slice("shingles", F.col("at.start") + 1, F.col("at.window")).alias("part"))
     signed = cut.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))).withColumn(
         "value", _band_minimum("part", F.col("band"))["value"])
-    retrieved = signed.join(bands.select("template", "license", "window", "band", "value", "template_shingles", "apart"),
-                            ["window", "band", "value"])
+    # The templates came from the caller's tuple, so they fit every task.
+    retrieved = signed.join(F.broadcast(bands.select(
+        "template", "license", "window", "band", "value", "template_shingles", "apart")), ["window", "band", "value"])
     inside = (F.size(F.array_intersect("part", "template_shingles")) / F.size("template_shingles"))
     return (retrieved.withColumn("containment", inside).filter(F.col("containment") >= min_containment)
             .filter(F.forall("apart", lambda own: F.arrays_overlap("part", own)))
