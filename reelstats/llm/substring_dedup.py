@@ -43,7 +43,7 @@ from reelstats.sources.tables import table_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LENGTH = 200
-BLOCK = 25
+BLOCK = 100
 ANCHOR = 32
 SPAN = LENGTH - ANCHOR + 1
 PART = 1 << 22
@@ -59,15 +59,16 @@ def _mix(h: np.ndarray) -> np.ndarray:
 
 
 def _hashes(data: bytes, size: int) -> np.ndarray:
-    """Hash of the ``size`` bytes from every position on (size 25 or a multiple of 8)."""
-    n = len(data) - size + 1
-    view = np.frombuffer(data + bytes(8), dtype=np.uint8)
-    words = np.ndarray((len(data) + 1,), dtype="<u8", buffer=view, strides=(1,))
-    h = np.full(n, M2, dtype=np.uint64)
-    for at in range(0, size - 7, 8):
-        h = _mix(h * M2 + words[at:at + n])
-    if size % 8:
-        h = _mix(h * M2 + view[size - 1:size - 1 + n])
+    """Hash of the ``size`` bytes, eight or more, from every position on.
+
+    Two hashes of neighbouring or overlapping bytes make the hash of both.
+    """
+    h = np.ndarray((max(len(data) - 7, 0),), dtype="<u8", buffer=data + bytes(8), strides=(1,))
+    span = 8
+    while span < size:
+        step = min(span, size - span)
+        h = _mix(h[:len(h) - step] * M2 + h[step:])
+        span += step
     return h
 
 
@@ -82,7 +83,7 @@ def _minima(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(backward[:n - span + 1], forward[span - 1:n])
 
 
-def text_segments(data: bytes) -> Iterator[tuple[int, int, int, int]]:
+def text_segments(data: bytes) -> Iterator[list[np.ndarray]]:
     """``anchor, segment, start, windows``: runs of string starts with one anchor.
 
     ``segment`` is the hash of the text that the run's strings cover.
@@ -96,14 +97,17 @@ def text_segments(data: bytes) -> Iterator[tuple[int, int, int, int]]:
         cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
         starts, ends = np.r_[0, cuts], np.r_[cuts, len(least)]
         anchors = hashes[(least[starts] & low).astype(np.int64)].view(np.int64)
-        for anchor, a, b in zip(anchors.tolist(), starts.tolist(), ends.tolist()):
-            yield anchor, xxhash.xxh3_64_intdigest(text[a:b + LENGTH - 1]) - (1 << 63), part + a, b - a
+        digest = xxhash.xxh3_64_intdigest
+        segments = [digest(text[a:b]) for a, b in zip(starts.tolist(), (ends + (LENGTH - 1)).tolist())]
+        yield [anchors, np.array(segments, dtype=np.uint64).view(np.int64), part + starts, ends - starts]
 
 
 def _stable_order(ranks: np.ndarray) -> np.ndarray:
     """Stable order of numbers below 2**32, by their two halves; 16-bit keys are counted, not compared."""
-    low = np.argsort((ranks & 0xFFFF).astype(np.uint16), kind="stable")
-    return low[np.argsort((ranks[low] >> 16).astype(np.uint16), kind="stable")]
+    halves = np.ascontiguousarray(ranks, dtype="<u4").view("<u2")
+    low = np.argsort(halves[::2], kind="stable")
+    high = halves[1::2][low]
+    return low[np.argsort(high, kind="stable")] if high.any() else low
 
 
 def shard_transform(blocks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,9 +117,9 @@ def shard_transform(blocks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
     texts. Rotations are ordered by their first LENGTH bytes; the symbol of a
     rotation is the block before it.
     """
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    first = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    offset, size = np.arange(len(owner)) - first, sizes[owner]
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    first = np.repeat((np.cumsum(sizes) - sizes).astype(np.int32), sizes)
+    offset, size = np.arange(len(owner), dtype=np.int32) - first, sizes.astype(np.int32)[owner]
     rank, order, step = blocks, _stable_order(blocks), BLOCK
     while step < LENGTH:
         after = rank[first + (offset + step) % size]
@@ -123,7 +127,8 @@ def shard_transform(blocks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
         order = order[_stable_order(rank[order])]
         parted = (rank[order][1:] != rank[order][:-1]) | (after[order][1:] != after[order][:-1])
         rank = np.empty_like(rank)
-        rank[order] = np.r_[0, np.cumsum(parted)]
+        rank[order[0]] = 0
+        rank[order[1:]] = np.cumsum(parted, dtype=rank.dtype)
         step *= 2
     before = first[order] + (offset[order] - BLOCK) % size[order]
     return blocks[before], owner[order], offset[order]
@@ -136,7 +141,7 @@ def merge_transforms(symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]
     rotation of a shard in the merged order is the k-th of its own order.
     """
     shard = np.repeat(np.arange(len(symbols), dtype=np.uint16), [len(s) for s in symbols])
-    interval = np.zeros(len(shard), dtype=np.int64)
+    interval = np.zeros(len(shard), dtype=np.uint32)
     merged = np.concatenate(symbols)
     for _ in range(LENGTH // BLOCK):
         before = np.empty_like(merged)
@@ -144,7 +149,8 @@ def merge_transforms(symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]
         moved = _stable_order(before)
         shard, before, interval = shard[moved], before[moved], interval[moved]
         parted = (before[1:] != before[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.r_[0, np.cumsum(parted)]
+        interval[0] = 0
+        np.cumsum(parted, out=interval[1:])
     return shard, interval
 
 
@@ -158,6 +164,7 @@ def repeated_starts(texts: list[bytes], windows: np.ndarray, copies: np.ndarray)
     padded = _hashes(b"".join([t + t[:BLOCK - 1] for t in texts]) + bytes(BLOCK), BLOCK)
     text_of = np.repeat(np.arange(len(texts)), sizes)
     _, blocks = np.unique(padded[np.arange(len(text_of)) + text_of * (BLOCK - 1)], return_inverse=True)
+    blocks = blocks.astype(np.uint32)
     ends = np.cumsum(sizes)
     cuts = [0, *(np.flatnonzero(np.diff(ends // SHARD_BYTES)) + 1).tolist(), len(texts)]
     at = np.r_[0, ends]
@@ -195,11 +202,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         names = ["row_key", "anchor", "segment", "start", "windows"]
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = list(text_segments((text.as_py() or "").encode("utf-8", "replace")))
-                if found:
-                    columns = np.array(found, dtype=np.int64).T
+                for columns in text_segments((text.as_py() or "").encode("utf-8", "replace")):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), key)), *[pa.array(c) for c in columns]], names=names)
+                        [pa.array(np.full(len(columns[0]), key)), *map(pa.array, columns)], names=names)
 
     schema = "row_key bigint, anchor bigint, segment bigint, start bigint, windows bigint"
     places = _stored(docs.select("row_key", "text").mapInArrow(cut, schema), "segments")
