@@ -9,8 +9,13 @@ Texts are compared in lower case with white space reduced to single spaces.
 The benchmark is a stated query set: it is read in blocks of bounded size, and
 each block is held against all documents.
 
-Defined cases: null and empty texts and items match nothing. Repeated items
-report under each of their ids; rows that repeat a doc_id report once each.
+Defined cases: null and empty texts and items match nothing. An item too short for
+an edit has to stand as whole words. Items of a few words are everyday phrases, which
+are found but are no reason to drop a document. Of equally good matches the first
+counts. Repeated items report under each of their ids; rows that repeat a doc_id
+report once each. Texts of any length are searched whole. An empty table on either
+side gives no matches. Extra columns are ignored, or kept where documents are
+returned.
 """
 
 from __future__ import annotations
@@ -30,6 +35,7 @@ from reelstats.sources.tables import table_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_ERRORS = 0.05
+MIN_WORDS = 8
 BLOCK_CHARS = 8_000_000
 
 
@@ -70,6 +76,11 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether a part of ``text`` begins and ends where a word does."""
+    return not ((start and text[start - 1:start + 1].isalnum()) or text[end - 1:end + 1].isalnum() and end < len(text))
+
+
 class ItemFinder:
     def __init__(self, items: list[tuple[int, str]], max_errors: float):
         self.items = [(item_id, text, int(len(text) * max_errors)) for item_id, text in items]
@@ -91,6 +102,10 @@ class ItemFinder:
             for i, offset in uses:
                 _, item, errors = self.items[i]
                 start = last + 1 - size - offset
+                if not errors:
+                    if stands_alone(text, start, last + 1):
+                        best.setdefault(i, (0, last + 1))
+                    continue
                 # The window is wide enough for all hits that start within the error budget of this one.
                 if best.get(i, (1, 0))[0] == 0 or i in tried and abs(start - tried[i]) <= errors:
                     continue
@@ -132,10 +147,12 @@ def find_items(docs: DataFrame, items: DataFrame, max_errors: float = MAX_ERRORS
     return found
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, max_errors: float = MAX_ERRORS) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    found = cut_lineage(find_items(docs, items, max_errors).select("doc_id").distinct())
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, items: DataFrame, max_errors: float = MAX_ERRORS,
+                      min_words: int = MIN_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item of ``min_words`` words or more."""
+    telling = items.filter(F.size(F.split(F.trim("text"), r"\s+")) >= min_words)
+    found = cut_lineage(find_items(docs, telling, max_errors).select(F.col("doc_id").alias("leaked")).distinct())
+    return docs.join(found, docs["doc_id"] == found["leaked"], "left_anti")
 
 
 def run_find_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,11 @@ WORD = re.compile(r"[^\W\d_]+")
 TEXTS = 256
 
 
+def letter_words(text: str | None) -> list[str]:
+    """The words of a text in lower case; signs for numbers, such as fractions, are no letters."""
+    return [w for w in WORD.findall((text or "").lower()) if w.isalpha() or not w.isnumeric()]
+
+
 def trigrams(joined: str) -> np.ndarray:
     """Bucket of the trigram that starts at each character of space-joined words."""
     codes = np.frombuffer(joined.encode("utf-32-le", "replace"), dtype="<u4").astype(np.uint64)
@@ -52,7 +57,7 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
         sums = defaultdict(lambda: np.zeros(BUCKETS, dtype=np.int64))
         for frame in frames:
             for lang, text in zip(frame["lang"], frame["text"]):
-                words = WORD.findall((text or "").lower())
+                words = letter_words(text)
                 if words:
                     sums[lang] += np.bincount(trigrams(" " + " ".join(words) + "  "), minlength=BUCKETS)
         for lang, n in sums.items():
@@ -96,7 +101,7 @@ def infer_mixtures(texts: list[str | None], model: np.ndarray, penalty: float, s
     result = np.zeros((len(texts), model.shape[1]))
     index: dict[str, int] = defaultdict()
     index.default_factory = index.__len__
-    words = [[index[w] for w in WORD.findall((t or "").lower())] for t in texts]
+    words = [[index[w] for w in letter_words(t)] for t in texts]
     filled = np.array([i for i, w in enumerate(words) if w], dtype=np.int64)
     if not len(filled) or not model.shape[1]:
         return result

@@ -263,17 +263,24 @@ def line_report(docs: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents without the lines that another document keeps; a null text stays null."""
+    """The documents without the lines that another document keeps; a null text stays null.
+
+    All columns stay, whatever their names.
+    """
     names = docs.columns
 
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in frames:
+            row, dropped = batch.columns
             texts = [t if t is None or not d else b"\n".join(kept_lines(t, d)).decode("utf-8")
-                     for t, d in zip(batch.column("text").to_pylist(), batch.column("dropped_keys").to_pylist())]
-            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+                     for t, d in zip(row.field("text").to_pylist(), dropped.to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts, pa.string()) if c == "text" else row.field(c) for c in names], names=names)
 
-    return mark_repeated_lines(docs).select(*names, "dropped_keys").mapInArrow(run, docs.schema)
+    # The columns travel in a struct, where no name can clash with the working ones.
+    row = F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in names])
+    marked = mark_repeated_lines(docs.select("doc_id", "text", row.alias("row")))
+    return marked.select("row", "dropped_keys").mapInArrow(run, docs.schema)
 
 
 def run_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

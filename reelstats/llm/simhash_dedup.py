@@ -220,8 +220,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """The documents without near copies: of each group, the one with the smallest doc_id stays."""
     groups = near_duplicate_groups(docs.filter(F.col("doc_id").isNotNull()), shingle, max_distance)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy"))
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 
 def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
