@@ -2,7 +2,8 @@
 
 Both loads validate before they write: keys are checked with aggregates and
 anti joins, and only when every check passes are the collections or tables
-replaced, each with an overwrite, so a rerun never duplicates rows.
+replaced, so a rerun never duplicates rows. The collections are published
+together: readers see all of the old ones or all of the new ones.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from reelstats.operators import aggregates as agg
 from reelstats.operators import relational as rel
 from reelstats.plans import prepare
 from reelstats.session import cut_lineage, work_path
-from reelstats.sources import files
+from reelstats.sources import files, published
 from reelstats.sources.tables import Tables
 
 
@@ -34,6 +35,8 @@ class KeyViolation(ValueError):
 
 
 EXAMPLES = 5
+# The stored copies of the ratings and the keys they are laid out by.
+CLUSTERED = {"ratings": "movie_id", "ratings_by_user": "user_id"}
 
 
 def key_report(movies: DataFrame, users: DataFrame) -> DataFrame:
@@ -61,23 +64,33 @@ def load_documents(movies: DataFrame, ratings: DataFrame, users: DataFrame, stor
     Refuses, before writing anything, when a movie or user key repeats or is
     null. Ratings of unknown users or movies are loaded. The ratings are
     stored twice, laid out by movie then newest time and by user then newest
-    time, the access paths the queries use. Returns document counts. The
-    inputs are materialised once first, so a value that does not parse fails
-    the load there, before anything is replaced.
+    time, the access paths the queries use. All four appear at once, as the
+    store's newest version; ``read_documents`` reads them. Returns document
+    counts. The inputs are materialised once first, so a value that does not
+    parse fails the load there, before anything is replaced.
     """
     movies, ratings, users = (cut_lineage(df) for df in (movies, ratings, users))
     _refuse_if_any(key_report(movies, users), "repeated or null keys")
-    root = store.rstrip("/")
-    files.document_overwrite(movies, f"{root}/movies", fmt, options)
-    files.document_overwrite(users, f"{root}/users", fmt, options)
-    files.clustered_write(ratings, "movie_id", f"{root}/ratings")
-    files.clustered_write(ratings, "user_id", f"{root}/ratings_by_user")
-    spark = movies.sparkSession
-    read = {"movies": schemas.MOVIES, "ratings": schemas.RATINGS, "users": schemas.USERS}
+
+    def write(name: str, rows: DataFrame, path: str) -> None:
+        if name in CLUSTERED:
+            files.clustered_write(rows, CLUSTERED[name], path)
+        else:
+            files.document_overwrite(rows, path, fmt, options)
+
+    published.publish(store, {"movies": movies, "users": users, "ratings": ratings, "ratings_by_user": ratings}, write=write)
+    return agg.table_row_counts({name: read_documents(movies.sparkSession, store, name, fmt=fmt, options=options)
+                                 for name in ("movies", "ratings", "users")}, name_col="collection")
+
+
+def read_documents(spark: SparkSession, store: str, name: str, version: int | None = None,
+                   fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """One collection of a document store: of its newest version, or of the one named."""
+    schema = {"movies": schemas.MOVIES, "users": schemas.USERS}.get(name, schemas.RATINGS)
     # The clustered ratings are Parquet whatever the format of the other collections.
-    counts = {name: (spark.read.schema(schema).parquet(f"{root}/{name}") if name == "ratings" else
-                     files.document_scan(spark, schema, f"{root}/{name}", fmt, options)) for name, schema in read.items()}
-    return agg.table_row_counts(counts, name_col="collection")
+    if name in CLUSTERED:
+        fmt, options = "parquet", None
+    return published.read_collection(spark, store, name, schema, version, fmt, options)
 
 
 def flat_tables(movies: DataFrame, ratings: DataFrame, users: DataFrame) -> dict[str, DataFrame]:

@@ -148,7 +148,7 @@ def test_folder_without_users_fills_the_documents_and_fails_the_tables(spark, tm
     store = str(tmp_path / "store")
     with pytest.raises(FileNotFoundError):
         loads.load_prepared_folder(spark, str(tmp_path), store, str(tmp_path / "tables"))
-    assert spark.read.parquet(f"{store}/movies").first()["title"] == 'One, "Two"\nThree'
-    rating = spark.read.parquet(f"{store}/ratings").first()
+    assert loads.read_documents(spark, str(store), "movies").first()["title"] == 'One, "Two"\nThree'
+    rating = loads.read_documents(spark, store, "ratings").first()
     assert (rating["user_id"], rating["movie_id"], rating["rating"]) == (7, 1, 4.5)
-    assert spark.read.parquet(f"{store}/users").count() == 0
+    assert loads.read_documents(spark, store, "users").count() == 0
