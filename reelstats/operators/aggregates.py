@@ -70,19 +70,34 @@ def duplicate_keys(df: DataFrame, key: Column, table_name: str, raw: Column | No
     return repeated.unionByName(missing_row).select(F.lit(table_name).alias("table_name"), "id_value", "n")
 
 
+def value_at(df: DataFrame, keys: list[str], value: str, share: float, accuracy: int = 10_000) -> DataFrame:
+    """Per group, the sorted value at zero-based position ``floor(share * (k - 1))`` of its k non-null ones.
+
+    Adds ``k`` and ``at_share`` to the keys, which must not be null. The value is exact
+    and never interpolated. A quantile sketch brackets the position first; only rows
+    within the bracket are told apart, the ones below are merely counted, so no task
+    ever holds a large group. Groups smaller than the sketch are taken whole.
+    """
+    x = df.filter(F.col(value).isNotNull())
+    around = [max(share - 5 / accuracy, 0.0), min(share + 5 / accuracy, 1.0)]
+    bracket = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("k"), F.percentile_approx(value, around, accuracy).alias("b"))
+    large = F.col("k") > accuracy
+    inside = (x.select(*keys, F.col(value).alias("at_share")).join(bracket, keys)
+              .filter(~large | (F.col("at_share") <= F.col("b")[1]))
+              .withColumn("at_share", F.when(~large | (F.col("at_share") >= F.col("b")[0]), F.col("at_share")))
+              .groupBy(*keys, "k", "at_share").agg(F.count(F.lit(1)).alias("__n")))
+    upto = F.sum("__n").over(Window.partitionBy(*keys).orderBy(F.col("at_share").asc_nulls_first()))
+    reached = inside.withColumn("__upto", upto).filter(F.col("__upto") > F.floor(F.lit(share) * (F.col("k") - 1)))
+    return reached.groupBy(*keys, "k").agg(F.min("at_share").alias("at_share"))
+
+
 def latency_summary(df: DataFrame, keys: list[str], seconds: str = "elapsed_s") -> DataFrame:
     """Mean and p95 latency in milliseconds per group, to two decimals.
 
     p95 is the sorted sample at zero-based position ``floor(0.95 * (k - 1))``,
-    picked by an explicit rank, never interpolated. Each group is one
-    benchmark invocation, a handful of trials.
+    never interpolated. Groups may hold any number of trials.
     """
-    x = df.filter(F.col(seconds).isNotNull())
-    w = Window.partitionBy(*keys).orderBy(F.col(seconds).asc())
-    ranked = (x.withColumn("__pos", F.row_number().over(w) - 1)
-              .withColumn("__k", F.count(F.lit(1)).over(Window.partitionBy(*keys))))
-    target = F.floor(F.lit(0.95) * (F.col("__k") - 1))
-    return (ranked.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("trials"),
-                 round_binary(F.avg(seconds) * 1000, 2).alias("mean_ms"),
-                 round_binary(F.max(F.when(F.col("__pos") == target, F.col(seconds))) * 1000, 2).alias("p95_ms")))
+    means = df.groupBy(*keys).agg(F.avg(seconds).alias("__mean"))
+    return (value_at(df, keys, seconds, 0.95).join(means, keys)
+            .select(*keys, F.col("k").alias("trials"), round_binary(F.col("__mean") * 1000, 2).alias("mean_ms"),
+                    round_binary(F.col("at_share") * 1000, 2).alias("p95_ms")))

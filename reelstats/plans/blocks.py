@@ -82,10 +82,10 @@ def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings laid out by user, newest first (the by-movie layout is ``cluster_ratings``)."""
-    from reelstats.sources.tables import table_path
-    return loads.cluster_ratings(_t(spark, data_dir).rating_docs, "user_id", work_path(spark, "clustered_by_user"),
-                                 source=table_path(data_dir, "rating_docs"))
+    """One copy of the ratings that serves look-ups by movie and by user (``cluster_ratings`` lays out by one key)."""
+    path = work_path(spark, "clustered_by_both")
+    files.interleaved_write(_t(spark, data_dir).rating_docs, ("movie_id", "user_id"), path)
+    return spark.read.schema(schemas.RATING_DOCS).parquet(path)
 
 
 # ---------------------------------------------------------------- typing and filters

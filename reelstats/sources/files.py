@@ -8,6 +8,7 @@ same options (for example a document-store connector) can be named instead.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,6 +92,14 @@ def document_overwrite(df: DataFrame, path: str | None = None, fmt: str = "json"
     w.save(path) if path else w.save()
 
 
+# Rows per file of a clustered copy, some hundred megabytes.
+ROWS_PER_FILE = 4_000_000
+
+
+def _file_count(rows: DataFrame, rows_per_file: int) -> int:
+    return max(1, -(-rows.count() // rows_per_file))
+
+
 def clustered_write(ratings: DataFrame, key: str, path: str, partitions: int | None = None) -> None:
     """Write ratings laid out for access by ``key``, newest ``ts`` first.
 
@@ -99,7 +108,39 @@ def clustered_write(ratings: DataFrame, key: str, path: str, partitions: int | N
     within each file rows are sorted by key, then newest time first. Readers
     filtering on the key skip files through Parquet min/max statistics.
     """
-    n = partitions or ratings.sparkSession.sparkContext.defaultParallelism
+    n = partitions or _file_count(ratings, ROWS_PER_FILE)
     laid_out = (ratings.repartitionByRange(n, F.col(key).asc_nulls_last(), F.col("ts").desc_nulls_last())
                 .sortWithinPartitions(F.col(key).asc_nulls_last(), F.col("ts").desc_nulls_last()))
     laid_out.write.mode("overwrite").parquet(path)
+
+
+def _rank_bits(rows: DataFrame, key: str, bits: int) -> tuple[DataFrame, str]:
+    """Adds the place of ``key`` among 2 ** bits parts that hold equally many rows."""
+    parts = 1 << bits
+    cuts = rows.stat.approxQuantile(key, [i / parts for i in range(1, parts)], 1 / (4 * parts))
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    place = f"{key}__place"
+    return Bucketizer(splits=splits, inputCol=key, outputCol=place, handleInvalid="keep").transform(rows), place
+
+
+def interleaved_write(rows: DataFrame, keys: tuple[str, str], path: str, rows_per_file: int = ROWS_PER_FILE,
+                      bits: int = 8) -> None:
+    """Write one copy that serves look-ups by either of two numeric keys.
+
+    Rows follow a curve that takes turns between the bits of both keys' places, so
+    every file holds a narrow range of each key, and a look-up by one of them skips
+    most files through their min/max statistics. Places come from quantiles, so the
+    curve stays even when a few keys hold many rows, and a key that outgrows a file is
+    cut by the other key.
+    """
+    placed, (a, b) = rows, keys
+    placed, first = _rank_bits(placed, a, bits)
+    placed, second = _rank_bits(placed, b, bits)
+    curve = F.lit(0).cast("bigint")
+    for i in range(bits + 1):
+        for turn, place in enumerate((first, second)):
+            bit = F.shiftright(F.col(place).cast("bigint"), i).bitwiseAND(F.lit(1))
+            curve = curve.bitwiseOR(F.shiftleft(bit, 2 * i + turn))
+    order = [F.col("__curve"), F.col(a).asc_nulls_last(), F.col(b).asc_nulls_last()]
+    (placed.withColumn("__curve", curve).repartitionByRange(_file_count(rows, rows_per_file), *order)
+     .sortWithinPartitions(*order).select(rows.columns).write.mode("overwrite").parquet(path))
