@@ -47,9 +47,10 @@ BLOCK = 100
 ANCHOR = 32
 SPAN = LENGTH - ANCHOR + 1
 PART = 1 << 22
-CROWD = 2000
 SHARD_BYTES = 1 << 19
 TASK_BYTES = 1 << 21
+# Segments of one anchor that a task can merge; most have less than twice LENGTH bytes.
+CROWD = TASK_BYTES // (2 * LENGTH)
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
