@@ -18,7 +18,7 @@ from __future__ import annotations
 import string
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.session import cut_lineage
@@ -57,6 +57,24 @@ def site_rule(host: Column, path: Column, rules: tuple = SITE_RULES) -> Column:
     return found
 
 
+def telling_tokens(pages: DataFrame, least: float) -> DataFrame:
+    """``token, alike, certain``: the tokens that can take part in a rule worth mining for.
+
+    ``pages`` has ``page``, ``tokens`` and ``bad``. Tokens on fewer than ``least`` bad
+    pages are in no rule. Tokens that stand on the very same pages say the same, so all
+    are ``alike`` the first of them. A token that only bad pages have is ``certain``: no
+    combination improves on it. Without these three steps, a template of a few dozen
+    shared words would make billions of combinations.
+    """
+    held = pages.select("page", "bad", F.explode("tokens").alias("token"))
+    sums = held.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("bad").cast("bigint")).alias("n_bad"),
+        F.bit_xor(F.xxhash64("page")).alias("a"), F.bit_xor(F.xxhash64("page", F.lit(1))).alias("b"))
+    same_pages = Window.partitionBy("n", "n_bad", "a", "b")
+    return (sums.filter(F.col("n_bad") >= least)
+            .select("token", F.min("token").over(same_pages).alias("alike"), (F.col("n") == F.col("n_bad")).alias("certain"), "n"))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_pages: int = 20, min_confidence: float = 0.5,
                min_lift: float = 1.5) -> DataFrame:
     """Token combinations that go with bad pages: tokens, confidence, support.
@@ -64,16 +82,30 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_pages: int =
     ``labelled`` has ``url`` and ``bad``. A combination counts when it is found
     on the share ``min_support`` of the labelled pages and on ``min_pages`` at
     least, since fewer pages prove nothing. It is dropped when one of its
-    tokens is already a rule of at least the same confidence.
+    tokens is already a rule of at least the same confidence. Of tokens that always
+    occur together, combinations name the first only.
     """
-    baskets = cut_lineage(labelled.filter(F.col("url").isNotNull()).select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD)))
-                 .otherwise(F.array().cast("array<string>"))).alias("items")))
-    support = min(1.0, max(min_support, min_pages / max(baskets.count(), 1)))
-    rules = (FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+    pages = cut_lineage(labelled.filter(F.col("url").isNotNull()).select(
+        F.monotonically_increasing_id().alias("page"), url_tokens(F.col("url")).alias("tokens"),
+        F.coalesce("bad", F.lit(False)).alias("bad")))
+    n, n_bad = pages.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("bad").cast("bigint")), F.lit(0))).first()
+    support = min(1.0, max(min_support, min_pages / max(n, 1)))
+    telling = cut_lineage(telling_tokens(pages, support * n))
+    mined = telling.filter(~F.col("certain") & (F.col("token") == F.col("alike"))).select("token")
+    items = pages.select("page", F.explode("tokens").alias("token")).join(mined, "token").groupBy("page").agg(
+        F.collect_list("token").alias("items"))
+    baskets = cut_lineage(pages.join(items, "page", "left").select(F.concat(
+        F.coalesce("items", F.array().cast("array<string>")),
+        F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")))
+    found = (FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
              .associationRules.filter((F.col("consequent")[0] == BAD) & (F.col("lift") >= min_lift))
              .select(F.sort_array("antecedent").alias("tokens"), "confidence", "support"))
-    rules = cut_lineage(rules)
+    # Single tokens count each for itself; the certain ones have confidence 1, so their lift is one over the share of bad pages.
+    sure = telling.filter(F.col("certain") & F.lit(n >= min_lift * n_bad)).select(
+        F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"), (F.col("n") / n).alias("support"))
+    alike = telling.filter(~F.col("certain") & (F.col("token") != F.col("alike"))).select("token", F.array("alike").alias("tokens"))
+    twins = found.join(alike, "tokens").select(F.array("token").alias("tokens"), "confidence", "support")
+    rules = cut_lineage(found.unionByName(sure).unionByName(twins))
     parts = rules.select("tokens", "confidence", F.explode("tokens").alias("token"))
     single = rules.filter(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"),
                                                         F.col("confidence").alias("part_confidence"))
