@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from reelstats.functions.columns import ntz
 
 
-def since(as_of: dt.datetime | str, period_days: int) -> Column:
-    """The inclusive lower time bound ``as_of - period_days``, folded to a literal."""
-    return ntz(as_of) - F.make_dt_interval(F.lit(period_days))
+def since(as_of: dt.datetime | str | None, period_days: int) -> Column:
+    """The inclusive lower time bound ``as_of - period_days``, folded to a literal; None means now (UTC)."""
+    return ntz(as_of or dt.datetime.now(dt.UTC).replace(tzinfo=None)) - F.make_dt_interval(F.lit(period_days))
 
 
-def recent_ratings(ratings: DataFrame, period_days: int, as_of: dt.datetime | str) -> DataFrame:
+def recent_ratings(ratings: DataFrame, period_days: int, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Ratings with ``ts >= as_of - period_days``; no upper bound, null ts excluded.
 
     The bound is a literal, so it reaches the Parquet scan as a pushed filter.

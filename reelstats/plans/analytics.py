@@ -59,8 +59,8 @@ def top_movies(ratings: DataFrame, movies: DataFrame, min_votes: int = 1000, top
 
 
 def trending(ratings: DataFrame, movies: DataFrame, period_days: int = 30, min_votes: int = 50,
-             top_n: int = 20, as_of: dt.datetime = REFERENCE_TIME) -> DataFrame:
-    """Most-rated movies since ``as_of - period_days``; mean and threshold use that period only."""
+             top_n: int = 20, as_of: dt.datetime | None = None) -> DataFrame:
+    """Most-rated movies since ``as_of`` (now by default) minus ``period_days``; mean and threshold use that period only."""
     recent = rel.recent_ratings(ratings, period_days, as_of)
     stats = rel.min_votes_filter(agg.rating_stats(recent), min_votes)
     top = rel.top_by_votes(stats, top_n)
@@ -144,7 +144,7 @@ def run_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return trending(t.rating_docs, t.movie_docs)
+    return trending(t.rating_docs, t.movie_docs, as_of=REFERENCE_TIME)
 
 
 def run_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -236,8 +236,9 @@ def run_epoch_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_parse_join_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _t(spark, data_dir).user_rows.select("user_id", "join_date",
-                                                C.parse_join_date("join_date").alias("join_day"))
+    """Join dates as days; text that is no date fails the job."""
+    day = C.strict(C.parse_join_date("join_date"), "join_date", "join_date")
+    return _t(spark, data_dir).user_rows.select("user_id", "join_date", day.alias("join_day"))
 
 
 def run_remap_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,7 +168,8 @@ def prepared_folder(spark: SparkSession, folder: str, missing_ok: bool = False)
     Columns bind by header name. A missing file is an error, or an empty table with ``missing_ok``.
     """
     def rows(name: str, header: dict[str, str]) -> DataFrame:
-        return files.csv_scan(spark, f"{folder.rstrip('/')}/{name}.csv", header, missing_ok)
+        # Ratings are numbers, so their file can be split.
+        return files.csv_scan(spark, f"{folder.rstrip('/')}/{name}.csv", header, missing_ok, multi_line=name != "ratings")
 
     return (prepare.typed_movies(rows("movies", schemas.PREPARED_MOVIES_CSV_HEADER)),
             prepare.typed_ratings(rows("ratings", schemas.RATINGS_CSV_HEADER)),
@@ -202,7 +203,7 @@ def prepared_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     files.csv_sink(prepare.movies_csv_rows(prepare.prepare_movies(t.movie_rows)), f"{root}/movies")
     files.csv_sink(prepare.ratings_csv_rows(prepare.prepare_ratings(t.rating_rows)), f"{root}/ratings")
     movies = prepare.typed_movies(files.csv_scan(spark, f"{root}/movies", schemas.PREPARED_MOVIES_CSV_HEADER))
-    ratings = prepare.typed_ratings(files.csv_scan(spark, f"{root}/ratings", schemas.RATINGS_CSV_HEADER))
+    ratings = prepare.typed_ratings(files.csv_scan(spark, f"{root}/ratings", schemas.RATINGS_CSV_HEADER, multi_line=False))
     return movies, ratings, prepare.typed_users(t.user_rows)
 
 

@@ -238,12 +238,12 @@ def prepare_dataset(spark: SparkSession, movies_path: str, ratings_path: str, ou
         raw_movies = files.csv_scan(spark, movies_path, schemas.MOVIES_CSV_HEADER)
         raw_movies = raw_movies.withColumn("file_order", F.monotonically_increasing_id())
     if raw_ratings is None:
-        raw_ratings = files.csv_scan(spark, ratings_path, schemas.RATINGS_CSV_HEADER)
+        raw_ratings = files.csv_scan(spark, ratings_path, schemas.RATINGS_CSV_HEADER, multi_line=False)
     movies = prepare_movies(raw_movies)
     out = out_dir.rstrip("/")
     files.csv_sink(movies_csv_rows(movies), f"{out}/movies")
     files.csv_sink(ratings_csv_rows(prepare_ratings(raw_ratings, as_of, seed, remap)), f"{out}/ratings")
-    ratings = typed_ratings(files.csv_scan(spark, f"{out}/ratings", schemas.RATINGS_CSV_HEADER))
+    ratings = typed_ratings(files.csv_scan(spark, f"{out}/ratings", schemas.RATINGS_CSV_HEADER, multi_line=False))
     users = derive_users(ratings, movies, seed).orderBy("user_id")
     files.csv_sink(users_csv_rows(users), f"{out}/users")
     counts = {name: files.csv_scan(spark, f"{out}/{name}", {"userId" if name != "movies" else "movieId": "k"})

@@ -64,7 +64,7 @@ def top_movies_by_genre(ratings: DataFrame, movies: DataFrame, min_votes: int =
 
 
 def trending_by_genre(ratings: DataFrame, movies: DataFrame, period_days: int = 30, min_votes: int = 50,
-                      k: int = 5, as_of: dt.datetime = REFERENCE_TIME) -> DataFrame:
+                      k: int = 5, as_of: dt.datetime | None = None) -> DataFrame:
     stats = rel.min_votes_filter(agg.rating_stats(rel.recent_ratings(ratings, period_days, as_of)), min_votes)
     ranked = rel.rank_within(_genre_movies(stats, movies), ["genre"], by_votes(), k)
     return ranked.select("genre", F.col("rank").cast("int"), "movie_id", "title", "avg_rating", "n")
@@ -218,8 +218,8 @@ def user_sessions(ratings: DataFrame, gap_minutes: int = 30, chunk_hours: int =
 
 
 def inactive_users(users: DataFrame, ratings: DataFrame, period_days: int = 90,
-                   as_of: dt.datetime = REFERENCE_TIME) -> DataFrame:
-    """Users with no rating since the cut-off, with their last rating time.
+                   as_of: dt.datetime | None = None) -> DataFrame:
+    """Users with no rating since the cut-off, counted back from ``as_of`` or now, with their last rating time.
 
     One aggregate per user (latest time, row count) decides both: a user is
     inactive when the latest time is before the cut-off or absent.
@@ -290,7 +290,7 @@ def run_top_movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_trending_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return trending_by_genre(t.rating_docs, t.movie_docs)
+    return trending_by_genre(t.rating_docs, t.movie_docs, as_of=REFERENCE_TIME)
 
 
 def run_genre_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +342,7 @@ def run_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return inactive_users(t.user_docs, t.rating_docs)
+    return inactive_users(t.user_docs, t.rating_docs, as_of=REFERENCE_TIME)
 
 
 def run_country_genre_preferences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,19 +28,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def csv_scan(spark: SparkSession, path: str, header: dict[str, str], missing_ok: bool = False) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, header: dict[str, str], missing_ok: bool = False,
+             multi_line: bool = True) -> DataFrame:
     """A CSV file with a header, every column read as text and bound by name.
 
     ``header`` maps file header names to output column names. A missing file
     is an error unless ``missing_ok``, which returns an empty table. A header
-    name absent from the file gives a null column.
+    name absent from the file gives a null column. Only without ``multi_line``, for
+    files whose fields hold no line breaks, can several tasks share a large file.
     """
     out = T.StructType([T.StructField(c, T.StringType()) for c in header.values()])
     if not path_exists(spark, path):
         if missing_ok:
             return spark.createDataFrame([], out)
         raise FileNotFoundError(path)
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS | {"multiLine": str(multi_line).lower()}).csv(path)
     present = set(raw.columns)
     return raw.select([(F.col(f"`{src}`") if src in present else F.lit(None).cast("string")).alias(dst)
                        for src, dst in header.items()])

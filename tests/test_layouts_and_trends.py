@@ -76,3 +76,11 @@ def test_random_periods_equal_the_direct_query(spark, odd, tmp_path):
 
 def test_periods_side_by_side_match_sql(spark, odd):
     assert assert_same(trends.run_trending_periods(spark, odd), trends.TRENDING_PERIODS_SQL, odd) > 0
+
+
+def test_periods_count_back_from_now_by_default(spark):
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    rows = [(1, m, 4.0, now - dt.timedelta(days=days), now) for m, days in ((1, 1), (1, 29), (2, 31))]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, ts timestamp_ntz, loaded_at timestamp_ntz")
+    movies = spark.createDataFrame([(1, "new"), (2, "old")], "movie_id bigint, title string")
+    assert [(r.title, r.n) for r in analytics.trending(ratings, movies, min_votes=1).collect()] == [("new", 2)]
