@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import aggregates as agg
 from reelstats.operators import relational as rel
+from reelstats.operators.frequent import TRACKED, error_share, frequent_items
 from reelstats.session import work_path
 from reelstats.sources import files
 from reelstats.sources.tables import Tables
@@ -77,6 +78,23 @@ def most_active_user(ratings: DataFrame) -> DataFrame:
     return agg.user_activity(ratings).orderBy(F.col("n").desc(), F.col("user_id").asc()).limit(1)
 
 
+def leading_user(ratings: DataFrame, k: int = 20, tracked: int = TRACKED) -> DataFrame:
+    """``most_active_user`` without a row per user in the shuffle, where one user stands out.
+
+    A summary of fixed size names ``k`` candidates, whose ratings are then counted. The
+    leader among them is the answer if it has more ratings than any other user can have
+    by the bounds of the summary; otherwise all users are counted.
+    """
+    found = frequent_items(ratings, "user_id", k, tracked).collect()
+    if found:
+        leader = most_active_user(ratings.filter(F.col("user_id").isin([r["item"] for r in found])))
+        n = leader.first()["n"]
+        missed = 2 * error_share(tracked) * found[0]["total"]
+        if n > max(missed, min(r["n_est"] for r in found) if len(found) == k else 0):
+            return leader
+    return most_active_user(ratings)
+
+
 def top_user_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings of the most active user.
 
@@ -152,7 +170,7 @@ def run_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return most_active_user(Tables(spark, data_dir).rating_docs)
+    return leading_user(Tables(spark, data_dir).rating_docs)
 
 
 def run_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:

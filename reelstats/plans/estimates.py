@@ -9,10 +9,13 @@ sorting each movie's ratings: the histogram has one row per distinct value.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators import aggregates as agg
+from reelstats.operators.frequent import TRACKED, frequent_items
 from reelstats.plans.reports import rating_distribution
 from reelstats.sources.tables import Tables
 
@@ -70,16 +73,15 @@ def latency_summary(runs: DataFrame) -> DataFrame:
 
 
 def approx_heavy_hitters(ratings: DataFrame, share: float = 0.01) -> DataFrame:
-    """Movies holding at least ``share`` of all ratings with a non-null movie.
+    """Movies holding at least ``share`` of all ratings with a non-null movie, in one pass and bounded memory.
 
-    The counts are exact: a partial hash aggregate holds one counter per movie
-    a task has seen, and the total is summed from the aggregated counts (the
-    same exchange is reused), so the table is scanned once.
+    ``n_est`` is never below the exact count and above it by at most a thousandth of all
+    ratings; no movie with under nine tenths of the share is returned. The summary tracks
+    more movies the smaller the share is; the smallest possible one is 0.00005.
     """
-    counts = (ratings.filter(F.col("movie_id").isNotNull()).groupBy("movie_id")
-              .agg(F.count(F.lit(1)).alias("n_est")))
-    total = counts.select(F.sum("n_est")).scalar()
-    return counts.filter(F.col("n_est") >= F.lit(share) * total)
+    tracked = max(TRACKED, math.ceil(50 / share))
+    found = frequent_items(ratings, "movie_id", math.ceil(1 / (0.9 * share)), tracked)
+    return found.filter(F.col("n_est") >= F.lit(share) * F.col("total")).select(F.col("item").alias("movie_id"), "n_est")
 
 
 def run_approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,11 @@ def top_genres(ratings: DataFrame, movies: DataFrame, k: int = 2) -> DataFrame:
     partial hash aggregate per (user, genre); the per-user ranking then sees
     one row per genre of the user, never the user's ratings.
     """
-    counts = agg.user_genre_firsts(ratings, movies)
+    return leading_genres(agg.user_genre_firsts(ratings, movies), k)
+
+
+def leading_genres(counts: DataFrame, k: int) -> DataFrame:
+    """Each user's k genres of highest ``n``, as an array; ties go to the smaller ``first_seen``, then genre."""
     w = Window.partitionBy("user_id").orderBy(F.col("n").desc(), F.col("first_seen").asc(), F.col("genre").asc())
     best = counts.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") <= k)
     return (best.groupBy("user_id")
@@ -236,7 +240,8 @@ def prepare_dataset(spark: SparkSession, movies_path: str, ratings_path: str, ou
     """
     if raw_movies is None:
         raw_movies = files.csv_scan(spark, movies_path, schemas.MOVIES_CSV_HEADER)
-        raw_movies = raw_movies.withColumn("file_order", F.monotonically_increasing_id())
+        # Files with line breaks in their fields are read by one task each, so the ids follow the rows of a file.
+        raw_movies = raw_movies.withColumn("file_order", F.struct("_metadata.file_path", F.monotonically_increasing_id()))
     if raw_ratings is None:
         raw_ratings = files.csv_scan(spark, ratings_path, schemas.RATINGS_CSV_HEADER, multi_line=False)
     movies = prepare_movies(raw_movies)
