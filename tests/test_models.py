@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelstats.plans import graph, models, reports
@@ -38,6 +39,30 @@ def test_clusters_are_a_fixed_point_of_lloyd(spark, odd):
         assert d[r.cluster] <= min(d.values()) + 1e-9
 
 
+def test_clusters_over_many_genres_and_without_rest(spark):
+    # Made-up: 12 users with one movie each, of 1,000 genres no other movie has.
+    ratings = spark.range(12).select(F.col("id").alias("user_id"), F.col("id").alias("movie_id"))
+    names = F.transform(F.sequence(F.lit(0), F.lit(999)), lambda i: F.format_string("g%02d-%03d", "movie_id", i))
+    movies = ratings.select("movie_id", names.alias("genres"))
+    out = models.user_genre_clusters(ratings, movies, k=12).collect()
+    assert sorted(r.user_id for r in out) == list(range(12)) and {len(r.center) for r in out} == {12000}
+    for r in out:
+        assert math.isclose(sum(r.center), 1.0) and r.center[r.user_id * 1000] > 0
+    with pytest.raises(RuntimeError, match="still move"):
+        models.user_genre_clusters(ratings, movies, k=3, max_rounds=1)
+
+
+def test_models_take_ids_beyond_32_bits(spark, small, tmp_path):
+    t = Tables(spark, small)
+    far = 5_000_000_000
+    moved = t.rating_docs.withColumns({"user_id": F.col("user_id") + far, "movie_id": F.col("movie_id") + far})
+    want = {(r.user_id + far, r.movie_id + far) for r in models.rating_predictions(t.rating_docs, str(tmp_path / "near")).collect()}
+    got = models.rating_predictions(moved, str(tmp_path / "far")).collect()
+    assert want and {(r.user_id, r.movie_id) for r in got} == want
+    movies = t.movie_docs.withColumn("movie_id", F.col("movie_id") + far)
+    assert models.movie_recommendations(moved, movies, str(tmp_path / "rec")).agg(F.min("user_id"), F.min("movie_id")).first() > (far, far)
+
+
 def test_components_equal_union_find(spark, odd):
     t = Tables(spark, odd)
     got = {r.user_id: (r.component, r.users_in_component) for r in graph.co_rating_components(t.rating_docs).collect()}
