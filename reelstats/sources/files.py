@@ -8,6 +8,8 @@ same options (for example a document-store connector) can be named instead.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +44,34 @@ def csv_scan(spark: SparkSession, path: str, header: dict[str, str], missing_ok:
         if missing_ok:
             return spark.createDataFrame([], out)
         raise FileNotFoundError(path)
-    raw = spark.read.options(**CSV_READ_OPTIONS | {"multiLine": str(multi_line).lower()}).csv(path)
+    return _by_name(spark.read.options(**CSV_READ_OPTIONS | {"multiLine": str(multi_line).lower()}).csv(path), header)
+
+
+def _by_name(raw: DataFrame, header: dict[str, str]) -> DataFrame:
     present = set(raw.columns)
     return raw.select([(F.col(f"`{src}`") if src in present else F.lit(None).cast("string")).alias(dst)
                        for src, dst in header.items()])
 
 
+def csv_scan_files(spark: SparkSession, paths: list[str], header: dict[str, str],
+                   options: dict[str, str] | None = None) -> DataFrame:
+    """CSV files that may each have their columns in another order, every one bound by its own header.
+
+    Files with the same first line are read together.
+    """
+    rows = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in header.values()]))
+    if not paths:
+        return rows
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    alike = (lines.groupBy("file").agg(F.min_by("value", "place").alias("first"))
+             .groupBy("first").agg(F.collect_list("file").alias("files")))
+    for group in alike.collect():
+        raw = spark.read.options(**CSV_READ_OPTIONS | (options or {})).csv([unquote(f) for f in group["files"]])
+        rows = rows.unionByName(_by_name(raw, header))
+    return rows
+
+
 def csv_sink(df: DataFrame, path: str, header: dict[str, str] | None = None) -> None:
     """Overwrite a CSV folder with a header row; null becomes an empty field.
 

@@ -296,31 +296,30 @@ def ingest_rating_files(spark: SparkSession, landing: str, root: str,
                         max_files_per_trigger: int | None = None, null_marker: str | None = None) -> DataFrame:
     """Ingest raw rating CSV files as they land in ``landing``.
 
-    Files are read with a declared all-text schema whose names must match
-    the header. Each micro-batch splits into good rows (parsed, real times
+    The stream delivers the names of new files, which are read as text with their
+    columns bound by each file's own header. Each micro-batch splits into good rows (parsed, real times
     kept) appended to the ratings table and bad rows, with a reason, written
     to the quarantine table; both are written into the batch's own folder
     with overwrite, so a replayed batch neither skips nor repeats a file.
     Empty fields are read as null unless ``null_marker`` names the text that
     stands for null, in which case empty fields stay empty strings.
     """
-    reader = (spark.readStream.schema(_RAW_RATINGS_FILE).option("header", "true").option("enforceSchema", "false")
-              .options(**{k: v for k, v in files.CSV_READ_OPTIONS.items() if k not in ("header", "inferSchema")}))
+    reader = spark.readStream.format("binaryFile").schema(_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if null_marker is not None:
-        reader = reader.option("nullValue", null_marker).option("emptyValue", "")
-    raw = reader.csv(landing).select([F.col(h).alias(c) for h, c in schemas.RATINGS_CSV_HEADER.items()])
+    options = {} if null_marker is None else {"nullValue": null_marker, "emptyValue": ""}
 
-    def split(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+    def split(arrived: DataFrame, batch_id: int) -> None:
+        paths = [r["path"] for r in arrived.collect()]
+        df = files.csv_scan_files(arrived.sparkSession, paths, schemas.RATINGS_CSV_HEADER, options).persist()
         prepare.prepare_ratings(df, remap=False).write.mode("overwrite").parquet(
             f"{root}/ratings/batch={batch_id:012d}")
         prepare.rejected_rating_rows(df).write.mode("overwrite").parquet(
             f"{root}/quarantine/batch={batch_id:012d}")
         df.unpersist()
 
-    query = (raw.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(split)
+    query = (reader.load(landing).select("path").writeStream.option("checkpointLocation", f"{root}/checkpoint")
+             .foreachBatch(split)
              .trigger(availableNow=True).start())
     run_until_idle(query)
     return read_ingested(spark, root)
@@ -348,7 +347,7 @@ _SESSIONS_OUT = T.StructType([T.StructField("user_id", T.LongType()),
                               T.StructField("session_start", T.TimestampNTZType()),
                               T.StructField("session_end", T.TimestampNTZType()), T.StructField("n", T.LongType())])
 _ALERTS_OUT = T.StructType(schemas.RATING_DOCS.fields + [T.StructField("missing", T.StringType())])
-_RAW_RATINGS_FILE = T.StructType([T.StructField(h, T.StringType()) for h in schemas.RATINGS_CSV_HEADER])
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _QUARANTINE = T.StructType(schemas.RAW_RATINGS.fields + [T.StructField("reason", T.StringType())])
 
 

@@ -151,3 +151,19 @@ def test_changelog_compaction_keeps_the_latest_rows(spark, tmp_path):
     # A replayed batch rewrites the same log folder and base.
     jobs.publish_changes(spark.createDataFrame([(2, 5)], schema), 5, root, ["k"], compact_every=3)
     assert {r.k: r.v for r in jobs.read_changes(spark, root, schema, ["k"]).collect()} == got
+
+
+@pytest.mark.parametrize("per_batch", [1, None])
+def test_file_ingest_goes_by_each_files_header(spark, tmp_path, per_batch):
+    landing = tmp_path / "in"
+    landing.mkdir()
+    # Made-up raw rating files; columns change places, one is missing, one file is empty.
+    (landing / "a.csv").write_text("userId,movieId,rating,timestamp\n1,10,4.0,1700000000\n")
+    (landing / "b 50%+1.csv").write_text('timestamp,"rating",movieId,userId\n1700000000,3.0,20,2\n1700000000,2.0,20,3\n')
+    (landing / "c.csv").write_text("userId,rating\n4,1.0\n")
+    (landing / "d.csv").write_text("")
+    root = str(tmp_path / "out")
+    for _ in range(2):
+        rows = jobs.ingest_rating_files(spark, str(landing), root, max_files_per_trigger=per_batch).collect()
+        assert sorted((r.user_id, r.movie_id, r.rating) for r in rows) == [(1, 10, 4.0), (2, 20, 3.0), (3, 20, 2.0)]
+    assert [(r.user_id, r.reason) for r in jobs.read_ingested(spark, root, "quarantine").collect()] == [("4", "movie_id")]
