@@ -181,3 +181,16 @@ def test_strict_ratings_fail_a_bare_count(spark, row):
     rows = spark.createDataFrame([row], "user_id string, movie_id string, rating string, epoch_s string")
     with pytest.raises(Exception, match="unparseable"):
         prepare.typed_ratings(rows).count()
+
+
+def test_last_row_of_a_repeated_movie_across_files(spark, tmp_path):
+    # Made-up movie files: the second gives movie 1 another genre, and is the larger one.
+    folder = tmp_path / "movies"
+    folder.mkdir()
+    (folder / "a.csv").write_text("movieId,title,genres\n1,Old Reel (1999),War\n")
+    (folder / "b.csv").write_text("movieId,title,genres\n" + "".join(f"{i},Other (2000),War\n" for i in range(2, 400))
+                                  + "1,Old Reel (1999),Drama\n")
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n7,1,4.0,1700000000\n")
+    prepare.prepare_dataset(spark, str(folder), str(tmp_path / "ratings.csv"), str(tmp_path / "out"))
+    users = spark.read.option("header", "true").csv(str(tmp_path / "out/users")).collect()
+    assert [(u.userId, u.genres) for u in users] == [("7", "Drama")]
