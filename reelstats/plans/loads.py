@@ -232,8 +232,16 @@ def run_load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load_relational(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the prepared files; if their keys are refused, load the last row of each id and the ratings that have both parents."""
     movies, ratings, users = prepared_inputs(spark, data_dir)
-    return load_relational(movies, ratings, users, work_path(spark, "warehouse"))
+    location = work_path(spark, "warehouse")
+    try:
+        return load_relational(movies, ratings, users, location)
+    except KeyViolation:
+        movies, users = unique_parents(spark, data_dir)
+        ratings = (ratings.join(movies.select("movie_id"), "movie_id", "left_semi")
+                   .join(users.select("user_id"), "user_id", "left_semi"))
+        return load_relational(movies, ratings, users, location)
 
 
 def run_cluster_ratings(spark: SparkSession, data_dir: str, key: str = "movie_id") -> DataFrame:

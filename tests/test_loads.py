@@ -164,3 +164,7 @@ def test_refused_files_are_loaded_with_the_last_row_of_each_id(spark, tmp_path):
         spark.createDataFrame(rows, TABLE_SCHEMAS[name]).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
     documents = {r.collection: r.n for r in loads.run_load_documents(spark, str(tmp_path)).collect()}
     assert documents == {"movies": 2, "ratings": 4, "users": 1}
+    relational = {r.table_name: r.n for r in loads.run_load_relational(spark, str(tmp_path)).collect()}
+    assert relational == {"movies": 2, "users": 1, "ratings": 2}
+    assert spark.table("default.movies").filter("movieid = 1").first()["title"] == "New"
+    assert spark.table("default.users").first()["name"] == "b"
