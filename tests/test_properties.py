@@ -9,6 +9,7 @@ from collections import defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from reelstats.operators.cooccurrence import movie_pairs
 from reelstats.plans import analytics, lookups, reports
 from tests.fixtures import rating_docs
 
@@ -96,3 +97,20 @@ def test_rolling_votes(spark, rows, parts):
     want = {(m, d): (n, sum(per_day.get((m, d - dt.timedelta(days=i)), 0) for i in range(7)))
             for (m, d), n in per_day.items()}
     assert got == want
+
+
+def test_pairs_of_users_with_long_lists_are_counted(spark):
+    # Made up: user u rated the movies that u + 2 does not divide; users with over 25 of the 40 are carried as bits.
+    import itertools
+    rated = {u: {m for m in range(40) if m % (u + 2)} for u in range(9)} | {20: {1, 2, 3}, 21: {2, 3}}
+    entries = spark.createDataFrame([(u, m, 0.5 * (u + m)) for u, ms in rated.items() for m in ms],
+                                    "user_id bigint, movie_id bigint, value double")
+    for least in (1, 3, 9):
+        want = {}
+        for a, b in itertools.combinations(range(40), 2):
+            both = [u for u, ms in rated.items() if {a, b} <= ms]
+            if len(both) >= least:
+                want[a, b] = (len(both), sum(0.25 * (u + a) * (u + b) for u in both))
+        for limit in (25, 1000):
+            rows = movie_pairs(entries, min_common=least, long_list=limit).collect()
+            assert len(rows) == len(want) and {(r.movie_a, r.movie_b): (r.common, r.dot) for r in rows} == want
