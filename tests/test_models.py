@@ -39,6 +39,21 @@ def test_clusters_are_a_fixed_point_of_lloyd(spark, odd):
         assert d[r.cluster] <= min(d.values()) + 1e-9
 
 
+def test_centers_settle_by_the_users_between_clusters(spark, monkeypatch):
+    # Made-up points; only some 50 of the 3,000 may be looked at between passes over all.
+    points = np.random.default_rng(3).random((3000, 4))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "user_id bigint, shares array<double>").cache()
+    want = points[:5]
+    for rounds in range(1, 1000):
+        nearest = np.linalg.norm(points[:, None] - want, axis=2).argmin(axis=1)
+        means = np.stack([points[nearest == c].mean(axis=0) for c in range(5)])
+        if np.allclose(means, want, rtol=0, atol=1e-13):
+            break
+        want = means
+    monkeypatch.setattr(models, "OPEN_CELLS", 200)
+    assert rounds > 10 and np.allclose(models._settle(vectors, points[:5], 0, 1000), want, atol=1e-12)
+
+
 def test_clusters_over_many_genres_and_without_rest(spark):
     # Made-up: 12 users with one movie each, of 1,000 genres no other movie has.
     ratings = spark.range(12).select(F.col("id").alias("user_id"), F.col("id").alias("movie_id"))
