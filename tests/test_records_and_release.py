@@ -29,6 +29,15 @@ def test_accounts_that_rate_together_are_found_across_slots(spark):
     assert [tuple(r) for r in got] == [(1, 2, 3, 2)]
 
 
+def test_meeting_on_popular_movies_alone_is_not_enough(spark):
+    # Made-up ratings: everybody rates movies 1 and 2 at once, only users 5 and 9 also meet on movie 3.
+    day = dt.datetime(2024, 1, 1)
+    rows = [(u, m, 4.0, day + dt.timedelta(minutes=u), day) for u in range(20) for m in (1, 2, 10 + u)]
+    rows += [(5, 3, 1.0, day, day), (9, 3, 2.0, day + dt.timedelta(hours=1), day), (9, 1, 4.0, day - dt.timedelta(days=1), day)]
+    got = records.coordinated_raters(spark.createDataFrame(rows, schemas.RATING_DOCS)).collect()
+    assert [tuple(r) for r in got] == [(5, 9, 3, 2)]
+
+
 def test_a_second_delivery_changes_nothing(spark, odd, tmp_path):
     raw = read_in_file_order(spark, odd, "movie_rows")
     upkeep.update_catalog(Tables(spark, odd).movie_docs, raw, str(tmp_path))
