@@ -26,3 +26,26 @@ def test_track_record_sums_up_no_hours_of_single_pairs(many):
     text = plan(records.rating_track_record(many))
     assert re.search(r"keys=\[user_id#\d+L, __hour", text)
     assert not re.search(r"keys=\[user_id#\d+L, movie_id#\d+L, __hour", text)
+
+
+@pytest.mark.parametrize("job", [jobs.streaming_trending_window, jobs.streaming_user_sessions])
+def test_streams_have_state_partitions_for_their_rows(spark, many, tmp_path, job):
+    source, root = tmp_path / "ratings", tmp_path / "out"
+    many.write.parquet(str(source))
+    job(spark, str(source), str(root))
+    assert '"spark.sql.shuffle.partitions":"20"' in (root / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_ratings_are_not_shuffled_to_few_movies(many, monkeypatch):
+    joined = []
+    monkeypatch.setattr(models, "cut_lineage", lambda df: joined.append(plan(df)) or df)
+    models.fit_baseline(many, passes=1)
+    assert "Join" not in joined[0] and "BroadcastHashJoin" in joined[1]
+
+
+def test_small_tasks_gives_the_settings_back(spark, many):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with pytest.raises(KeyError), session.small_tasks(many):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+        raise KeyError
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
