@@ -18,6 +18,7 @@ from reelstats.functions import columns as C
 from reelstats.operators import aggregates as agg
 from reelstats.operators import relational as rel
 from reelstats.plans.analytics import REFERENCE_TIME, by_rating, by_votes
+from reelstats.session import partitions_for
 from reelstats.sources.tables import Tables
 
 
@@ -185,8 +186,9 @@ def user_sessions(ratings: DataFrame, gap_minutes: int = 30, chunk_hours: int =
     """
     gap_us = gap_minutes * 60 * 1_000_000
     chunk = F.floor(C.timestamp_to_epoch("ts") / (chunk_hours * 3600))
-    rows = (ratings.filter(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts")
-            .withColumn("__chunk", chunk))
+    parts = partitions_for(ratings)
+    rows = (ratings.filter(F.col("ts").isNotNull() & F.col("user_id").isNotNull()).select("user_id", "movie_id", "ts")
+            .withColumn("__chunk", chunk).repartition(parts, "user_id", "__chunk"))
     w_rows = Window.partitionBy("user_id", "__chunk").orderBy("ts")
     starts = F.coalesce(F.timestamp_diff("MICROSECOND", F.lag("ts").over(w_rows), F.col("ts")) >= gap_us,
                         F.lit(True))
@@ -198,7 +200,7 @@ def user_sessions(ratings: DataFrame, gap_minutes: int = 30, chunk_hours: int =
     subs = per_movie.groupBy(*sub).agg(F.min("start").alias("start"), F.max("end").alias("end"))
     chunks = subs.groupBy("user_id", "__chunk").agg(
         F.min("start").alias("first_start"), F.max("end").alias("last_end"),
-        F.max(F.when(F.col("__sub") > 1, F.col("start"))).alias("inner_break"))
+        F.max(F.when(F.col("__sub") > 1, F.col("start"))).alias("inner_break")).repartition(parts, "user_id")
     w_chunks = Window.partitionBy("user_id").orderBy("__chunk")
     first_new = F.coalesce(F.timestamp_diff("MICROSECOND", F.lag("last_end").over(w_chunks), F.col("first_start"))
                            >= gap_us, F.lit(True))
@@ -207,9 +209,8 @@ def user_sessions(ratings: DataFrame, gap_minutes: int = 30, chunk_hours: int =
     carried = F.max("__break").over(w_chunks.rowsBetween(Window.unboundedPreceding, -1))
     chunks = chunks.select("user_id", "__chunk", F.when(F.col("__first_new"), F.col("first_start"))
                            .otherwise(carried).alias("__first_session"))
-    mapping = subs.join(chunks, ["user_id", "__chunk"]).select(
-        *sub, F.when(F.col("__sub") == 1, F.col("__first_session")).otherwise(F.col("start")).alias("session_start"))
-    mapped = per_movie.join(mapping, sub)
+    mapped = per_movie.join(chunks, ["user_id", "__chunk"]).withColumn(
+        "session_start", F.when(F.col("__sub") == 1, F.col("__first_session")).otherwise(F.col("start")))
     per_session_movie = (mapped.groupBy("user_id", "session_start", "movie_id")
                          .agg(F.max("end").alias("end"), F.sum("n").alias("n")))
     return (per_session_movie.groupBy("user_id", "session_start")

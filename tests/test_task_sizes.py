@@ -22,6 +22,11 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sessions_are_dealt_out_by_number_of_rows(many):
+    sessions = reports.user_sessions(many)
+    assert ", 20), REPARTITION_BY_NUM" in plan(sessions) and sessions.count() == 200
+
+
 def test_track_record_sums_up_no_hours_of_single_pairs(many):
     text = plan(records.rating_track_record(many))
     assert re.search(r"keys=\[user_id#\d+L, __hour", text)
