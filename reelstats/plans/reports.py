@@ -47,7 +47,8 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     stats = (per_movie.join(listed, "movie_id").groupBy("genre")
              .agg(F.sum("n").alias("n"), _merged_avg(), F.countDistinct("movie_id").alias("movies")))
     distinct_genres = movies.select("movie_id", F.explode(F.array_distinct("genres")).alias("genre"))
-    raters = (known.select("user_id", "movie_id").distinct().join(distinct_genres, "movie_id")
+    raters = (known.select("user_id", "movie_id").repartition(partitions_for(ratings), "user_id", "movie_id").distinct()
+              .join(distinct_genres, "movie_id")
               .select("genre", "user_id").distinct().groupBy("genre").agg(F.count(F.lit(1)).alias("users")))
     return stats.join(raters, "genre").select("genre", "n", "avg_rating", "movies", "users")
 
@@ -196,9 +197,9 @@ def user_sessions(ratings: DataFrame, gap_minutes: int = 30, chunk_hours: int =
         w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     sub = ["user_id", "__chunk", "__sub"]
     per_movie = (rows.groupBy(*sub, "movie_id")
-                 .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n")))
-    subs = per_movie.groupBy(*sub).agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    chunks = subs.groupBy("user_id", "__chunk").agg(
+                 .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n"))
+                 .withColumn("start", F.min("start").over(Window.partitionBy(*sub))))
+    chunks = per_movie.groupBy("user_id", "__chunk").agg(
         F.min("start").alias("first_start"), F.max("end").alias("last_end"),
         F.max(F.when(F.col("__sub") > 1, F.col("start"))).alias("inner_break")).repartition(parts, "user_id")
     w_chunks = Window.partitionBy("user_id").orderBy("__chunk")

@@ -27,6 +27,12 @@ def test_sessions_are_dealt_out_by_number_of_rows(many):
     assert ", 20), REPARTITION_BY_NUM" in plan(sessions) and sessions.count() == 200
 
 
+def test_raters_of_genres_are_dealt_out_by_number_of_rows(spark, many):
+    movies = spark.createDataFrame([(m, "t", 2000, ["Drama"]) for m in range(10)], schemas.MOVIES)
+    genres = reports.genre_rating_stats(many, movies)
+    assert ", 20), REPARTITION_BY_NUM" in plan(genres) and genres.first()["users"] == 20
+
+
 def test_track_record_sums_up_no_hours_of_single_pairs(many):
     text = plan(records.rating_track_record(many))
     assert re.search(r"keys=\[user_id#\d+L, __hour", text)
