@@ -39,6 +39,13 @@ def test_track_record_sums_up_no_hours_of_single_pairs(many):
     assert not re.search(r"keys=\[user_id#\d+L, movie_id#\d+L, __hour", text)
 
 
+def test_favourites_are_read_in_small_tasks(spark, many, tmp_path):
+    movies = spark.createDataFrame([(m, "t", 2000, ["Drama"]) for m in range(10)], schemas.MOVIES)
+    favourites.update_favourites(spark, str(tmp_path), added=many, movies=movies)
+    found = favourites.read_favourites(spark, str(tmp_path))
+    assert "REPARTITION_BY_NUM" in plan(found) and found.count() == 20
+
+
 @pytest.mark.parametrize("job", [jobs.streaming_trending_window, jobs.streaming_user_sessions])
 def test_streams_have_state_partitions_for_their_rows(spark, many, tmp_path, job):
     source, root = tmp_path / "ratings", tmp_path / "out"
