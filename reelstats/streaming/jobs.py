@@ -32,7 +32,7 @@ from reelstats.functions import columns as C
 from reelstats.operators import relational as rel
 from reelstats.plans import analytics, lookups, prepare
 from reelstats.sources import files
-from reelstats.session import work_path
+from reelstats.session import small_tasks, work_path
 from reelstats.sources.tables import Tables, table_path
 
 
@@ -51,6 +51,11 @@ def rating_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """What the ratings collection at ``path`` holds now."""
+    return spark.read.schema(schemas.RATING_DOCS).parquet(path)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -232,10 +237,11 @@ def streaming_trending_window(spark: SparkSession, source: str, root: str,
                     F.count("rating").alias("rated"))
                .select(as_utc_ntz("w.start").alias("window_start"), as_utc_ntz("w.end").alias("window_end"),
                        "movie_id", "n", (F.col("rating_sum") / F.col("rated")).alias("avg_rating")))
-    query = (windows.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(lambda df, i: publish_changes(df, i, f"{root}/table", ["window_start", "movie_id"]))
-             .trigger(availableNow=True).start())
-    run_until_idle(query)
+    with small_tasks(_stored(spark, source)):
+        query = (windows.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
+                 .foreachBatch(lambda df, i: publish_changes(df, i, f"{root}/table", ["window_start", "movie_id"]))
+                 .trigger(availableNow=True).start())
+        run_until_idle(query)
     return read_changes(spark, f"{root}/table", _WINDOW_OUT, ["window_start", "movie_id"])
 
 
@@ -248,10 +254,11 @@ def streaming_user_sessions(spark: SparkSession, source: str, root: str, gap: st
                 .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                      F.count(F.lit(1)).alias("n"))
                 .select("user_id", "session_start", "session_end", "n"))
-    query = (sessions.writeStream.outputMode("append").format("parquet")
-             .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/sessions")
-             .trigger(availableNow=True).start())
-    run_until_idle(query)
+    with small_tasks(_stored(spark, source)):
+        query = (sessions.writeStream.outputMode("append").format("parquet")
+                 .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/sessions")
+                 .trigger(availableNow=True).start())
+        run_until_idle(query)
     return spark.read.schema(_SESSIONS_OUT).parquet(f"{root}/sessions")
 
 
