@@ -3,9 +3,12 @@
 import datetime as dt
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelstats import schemas, session
+from reelstats.operators import cooccurrence
 from reelstats.plans import favourites, models, records, reports
 from reelstats.streaming import jobs
 
@@ -67,3 +70,18 @@ def test_small_tasks_gives_the_settings_back(spark, many):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
         raise KeyError
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_movies_of_a_user_are_sent_in_about_a_byte_each():
+    # Made up: a user rated every third of 3,000 movies.
+    lists = pa.RecordBatch.from_pydict({"codes": pa.array([range(2999, 0, -3)], pa.list_(pa.int32()))})
+    sent = list(cooccurrence._tails_fn(10, False)([lists]))
+    assert sorted(sent[0]["group"].to_pylist()) == list(range(10))
+    assert sum(len(rest) for rest in sent[0]["rest"].to_pylist()) < 10 * 1000
+
+
+def test_steps_between_movies_survive_packing():
+    steps = np.array([1, 127, 128, 16_383, 16_384, 5, 2_097_152, 2**31 - 1, 1])
+    packed, widths = cooccurrence.pack_steps(steps)
+    back, starts = cooccurrence.unpack_steps(packed)
+    assert back.tolist() == steps.tolist() and widths.tolist() == np.diff(starts, append=len(packed)).tolist()
