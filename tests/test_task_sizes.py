@@ -54,7 +54,9 @@ def test_streams_have_state_partitions_for_their_rows(spark, many, tmp_path, job
     source, root = tmp_path / "ratings", tmp_path / "out"
     many.write.parquet(str(source))
     job(spark, str(source), str(root))
-    assert '"spark.sql.shuffle.partitions":"20"' in (root / "checkpoint" / "offsets" / "0").read_text()
+    started = (root / "checkpoint" / "offsets" / "0").read_text()
+    assert '"spark.sql.shuffle.partitions":"20"' in started
+    assert "RocksDBStateStoreProvider" in started  # by default, all state is on the heap at once
 
 
 def test_ratings_are_not_shuffled_to_few_movies(many, monkeypatch):
