@@ -142,6 +142,29 @@ def test_top_unseen_equals_brute_force(spark, monkeypatch):
     assert got == want
 
 
+def test_movies_out_of_reach_are_not_scored(spark, monkeypatch):
+    # Made-up factors: 40 users, and 64 movies whose vectors get shorter and shorter. User 0 has seen all but the last six.
+    rng = np.random.default_rng(7)
+    users, movies = rng.normal(size=(40, 3)).astype(np.float32), rng.normal(size=(64, 3))
+    movies = (movies / np.linalg.norm(movies, axis=1)[:, None] * 0.9 ** np.arange(64)[:, None]).astype(np.float32)
+    seen = [(0, m) for m in range(58)] + [(u, u) for u in range(1, 40)]
+    scored, score = [], models._score_blocks
+
+    def watched(waiting, *rest):
+        scored.append({r.id for r in waiting.select("id").collect()})
+        return score(waiting, *rest)
+
+    monkeypatch.setattr(models, "_score_blocks", watched)
+    monkeypatch.setattr(models, "SCORE_BLOCK", 4)
+    uf, vf = (spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(f)], "id int, features array<float>") for f in (users, movies))
+    got = models.top_unseen(uf, vf, spark.createDataFrame(seen, "user_id bigint, movie_id bigint"), 3).collect()
+    scores = users @ movies.T
+    scores[tuple(zip(*seen))] = -np.inf
+    assert {(r.user_id, r.rank): r.movie_id for r in got} == {
+        (u, rank): m for u in range(40) for rank, m in enumerate(np.argsort(-scores[u])[:3].tolist(), start=1)}
+    assert len(scored[0]) == 40 and scored[-1] == {0}
+
+
 def test_components_follow_long_chains(spark):
     # User i and user i + 1 share movie i, so all users hang together in one line.
     rows = [(user, movie, 3.0) for movie in range(300) for user in (movie, movie + 1)]
